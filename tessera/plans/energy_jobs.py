@@ -251,3 +251,13 @@ SELECT consumer_id, CAST(t AS DATE) AS day, COUNT(*) AS readings,
 FROM (SELECT *, try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') AS t FROM d)
 WHERE t IS NOT NULL AND energy_kwh IS NOT NULL GROUP BY 1, 2
 """
+
+# Hourly load per region with each reading_id counted once.
+STREAMING_HOURLY_LOAD_SQL = """
+WITH once AS (SELECT DISTINCT reading_id, consumer_id, timestamp, energy_kwh, received_at FROM meter_readings),
+e AS (SELECT c.region, try_strptime(o.timestamp, '%Y-%m-%d %H:%M:%S') AS t, o.energy_kwh
+      FROM once o JOIN consumers c ON o.consumer_id = c.consumer_id)
+SELECT region, date_trunc('hour', t) AS hour_start, COUNT(*) AS readings,
+       CAST(ROUND(SUM(CAST(energy_kwh AS DECIMAL(18,3))), 3) AS DOUBLE) AS total_kwh
+FROM e WHERE t IS NOT NULL AND energy_kwh IS NOT NULL GROUP BY 1, 2
+"""

@@ -15,14 +15,15 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import features as fx
 from tessera.operators import linear as ls
+from tessera.operators import logistic as lg
 from tessera.operators import metrics as mx
 from tessera.operators import prep
 from tessera.operators.models import complete_rows
@@ -80,24 +81,17 @@ def tree_classifier(d: DataFrame, feats: list[str]) -> DataFrame:
     )
 
 
-def _with_bias(d: DataFrame, feats: list[str]) -> DataFrame:
-    return VectorAssembler(inputCols=feats + ["_one"], outputCol="features").transform(d.withColumn("_one", F.lit(1.0)))
+def fit_logistic_l2(train: DataFrame, feats: list[str]):
+    """Weights (features, then bias) of the L2 logistic model with C = 1."""
+    return lg.fit(train, feats, TARGET, C)
 
 
 def logistic_l2(d: DataFrame, feats: list[str]) -> DataFrame:
-    """min 0.5|w|^2 + C * sum log(1 + exp(-s w.x)) with the intercept as a
-    penalised constant feature: MLlib's objective with regParam = 1 / (C n),
-    no standardisation and no separate intercept."""
-    data = _with_bias(d, feats)
-    train = data.where(F.col("split") == "train")
-    n = train.count()
-    model = LogisticRegression(
-        labelCol=TARGET, fitIntercept=False, standardization=False, regParam=1.0 / (C * n), elasticNetParam=0.0,
-        maxIter=1000, tol=1e-10,
-    ).fit(train)
-    out = model.transform(data)
-    p = vector_to_array("probability")[1]
-    return out.select(
+    """L2-penalised logistic regression with a penalised intercept, C = 1,
+    unscaled features; p_rain and the class for every row."""
+    w = fit_logistic_l2(d.where(F.col("split") == "train"), feats)
+    p = lg.probability(w, feats)
+    return d.select(
         "obs_id", "split", F.col(TARGET).alias("actual"), p.alias("p_rain"),
         F.when(p > F.lit(0.5), 1.0).otherwise(0.0).alias("predicted"),
     )

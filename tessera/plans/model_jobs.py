@@ -18,7 +18,7 @@ from tessera.operators import metrics as mx
 from tessera.operators import models as md
 from tessera.plans.education_jobs import student_master_frame
 from tessera.plans.energy_jobs import energy_master_frame
-from tessera.session import checkpoint_root, scratch_path
+from tessera.session import checkpoint_root, path_exists, scratch_path
 from tessera.sources.schemas import PLACEMENT_REQUESTS
 from tessera.sources.tables import read_table, table_path
 from tessera.streaming import scoring
@@ -39,7 +39,7 @@ def placement_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def placement_coefficients(spark: SparkSession, tables_dir: str) -> tuple[float, list[float]]:
     """The saved placement model's intercept and coefficients, fitting it once if absent."""
     path = model_dir(spark, tables_dir, "placement")
-    if not os.path.exists(os.path.join(path, "metadata")):
+    if not path_exists(spark, os.path.join(path, "metadata")):
         placement_model_job(spark, tables_dir).collect()
     model = md.load_placement_model(path)
     return float(model.intercept), model.coefficients.toArray().tolist()

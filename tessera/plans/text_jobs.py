@@ -18,7 +18,7 @@ from tessera.functions.columns import label_name, seeded_unit
 from tessera.operators import embedding_net as net
 from tessera.operators import text as tx
 from tessera.plans.model_jobs import model_dir
-from tessera.session import scratch_path
+from tessera.session import path_exists, scratch_path
 from tessera.sources.tables import read_table
 
 VALIDATION_SEED = 42
@@ -83,7 +83,7 @@ def train_classifier(spark: SparkSession, tables_dir: str, epochs: int = 5) -> t
 
 def trained_weights(spark: SparkSession, tables_dir: str):
     path = os.path.join(model_dir(spark, tables_dir, "reviews"), "weights")
-    if not os.path.exists(path):
+    if not path_exists(spark, path):
         train_classifier(spark, tables_dir)
     return net.weights_from_frame(spark.read.parquet(path))
 

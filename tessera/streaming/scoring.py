@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tessera.operators.models import score_placements
+from tessera.session import is_file
 
 
 def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files: int = 1) -> DataFrame:
@@ -25,7 +26,7 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files
     filter, since a file stream source watches folders.
     """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-    if os.path.isfile(path):
+    if is_file(spark, path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
     return reader.parquet(path)
 

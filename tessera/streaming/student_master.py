@@ -19,23 +19,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tessera.functions.columns import attendance_pct
+from tessera.session import list_names, write_marker
 from tessera.operators.education import MASTER_COLUMNS, PLACEMENT_DEFAULTS, SCORE_SCALE
 
 TOTALS_TYPE = DecimalType(28, SCORE_SCALE)
 
 
-def _committed(root: str) -> list[int]:
-    marks = os.path.join(root, "_commits")
-    if not os.path.isdir(marks):
-        return []
-    return sorted(int(n) for n in os.listdir(marks) if n.isdigit())
+def _committed(spark: SparkSession, root: str) -> list[int]:
+    return sorted(int(n) for n in list_names(spark, os.path.join(root, "_commits")) if n.isdigit())
 
 
-def _commit(root: str, version: int) -> None:
-    marks = os.path.join(root, "_commits")
-    os.makedirs(marks, exist_ok=True)
-    with open(os.path.join(marks, str(version)), "w") as fh:
-        fh.write("ok\n")
+def _commit(spark: SparkSession, root: str, version: int) -> None:
+    write_marker(spark, os.path.join(root, "_commits", str(version)))
 
 
 def batch_totals(scores: DataFrame) -> DataFrame:
@@ -80,7 +75,7 @@ def apply_batch(
     students: DataFrame, attendance: DataFrame, placements: DataFrame,
 ) -> bool:
     """Apply one score batch as ``version``; returns False when it was already applied."""
-    done = _committed(root)
+    done = _committed(spark, root)
     if version in done:
         return False
     prev = max((v for v in done if v < version), default=None)
@@ -100,12 +95,12 @@ def apply_batch(
         master = kept.unionByName(fresh)
     totals.write.mode("overwrite").parquet(os.path.join(vdir, "totals"))
     master.write.mode("overwrite").parquet(os.path.join(vdir, "master"))
-    _commit(root, version)
+    _commit(spark, root, version)
     return True
 
 
 def current_master(spark: SparkSession, root: str) -> DataFrame:
-    done = _committed(root)
+    done = _committed(spark, root)
     if not done:
         raise FileNotFoundError(f"no committed master under {root}")
     return spark.read.parquet(os.path.join(root, f"v{max(done)}", "master"))

@@ -257,16 +257,19 @@ def align_weather_hourly(weather: DataFrame) -> DataFrame:
 def dedup_readings(readings: DataFrame) -> DataFrame:
     """Keep the latest-received reading per meter and time text.
 
-    Copies of one reading_id are identical, so they tie on (received_at,
-    reading_id) and ``row_number`` keeps one.  A NULL time groups only with
-    copies of its own reading.  Spark plans the ``row_number() = 1`` filter
-    with a partial group limit before the shuffle.
+    One hash aggregation per (meter, time) keeps the greatest
+    (received_at, reading_id, ...) struct: the latest delivery, the larger id
+    on a tie, and exact copies of one reading collapse to one row.  A NULL
+    time groups only with copies of its own reading.  The aggregation
+    combines map-side before the shuffle, so repeated deliveries never cross
+    it and nothing is sorted.
     """
     merge_key = F.when(F.col("timestamp").isNull(), F.col("reading_id"))
-    w = Window.partitionBy("meter_id", "timestamp", merge_key).orderBy(
-        F.col("received_at").desc(), F.col("reading_id").desc()
+    latest = F.max(F.struct("received_at", "reading_id", "consumer_id", "energy_kwh")).alias("_latest")
+    return readings.groupBy("meter_id", "timestamp", merge_key.alias("_k")).agg(latest).select(
+        F.col("_latest.reading_id").alias("reading_id"), "meter_id", F.col("_latest.consumer_id").alias("consumer_id"),
+        "timestamp", F.col("_latest.energy_kwh").alias("energy_kwh"), F.col("_latest.received_at").alias("received_at"),
     )
-    return readings.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*READING_COLUMNS)
 
 
 def daily_consumer_usage(readings: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import label_name, seeded_order, seeded_unit
-from tessera.operators.ranking import global_rank, hash_bucket, range_bucket
+from tessera.operators.ranking import exact_quantiles, global_rank, hash_bucket, range_bucket
 
 
 def random_split(df: DataFrame, key: str, weights: tuple[float, float] = (0.8, 0.2), seed: int = 42) -> DataFrame:
@@ -88,20 +88,22 @@ def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max per column.
 
     The table is unpivoted to (column_name, value) so one aggregation handles
-    every column, grouped by name.
+    every column; the quartiles are exact and computed by distributed ranking
+    (``exact_quantiles``), never by gathering a column in one task.
     """
     long = df.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns])).alias("x")
     ).select("x.*").where(F.col("v").isNotNull())
-    q = F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     agg = long.groupBy("column_name").agg(
         F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"), q.alias("_q"), F.max("v").alias("max"),
+        F.min("v").alias("min"), F.max("v").alias("max"),
     )
+    qs = exact_quantiles(long, "column_name", "v", [0.25, 0.5, 0.75])
+    quart = qs.groupBy("column_name").pivot("q", [0.25, 0.5, 0.75]).agg(F.first("quantile"))
+    quart = quart.select("column_name", *[F.col(f"`{c}`").alias(n) for c, n in zip(quart.columns[1:], ["p25", "p50", "p75"])])
     order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
-    return agg.orderBy(order).select(
-        "column_name", "count", "mean", "std", "min",
-        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max",
+    return agg.join(quart, "column_name", "left").orderBy(order).select(
+        "column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max",
     )
 
 

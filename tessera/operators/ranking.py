@@ -84,3 +84,49 @@ def prefix_sums(df: DataFrame, order_col: str, values: list[str], buckets: int =
     for v in values:
         out = out.withColumn(f"before_{v}", F.col(f"_o_{v}") + F.coalesce(F.sum(v).over(wr), F.lit(0)))
     return out.drop("_bucket", *[f"_o_{v}" for v in values])
+
+
+def exact_quantiles(long: DataFrame, group: str, value: str, qs: list[float], buckets: int = 1024) -> DataFrame:
+    """Exact quantiles of ``value`` per ``group``, interpolated linearly between
+    the order statistics at position q * (n - 1), without gathering a group.
+
+    Values are first collapsed to (group, value, count).  Each group's values
+    are cut into buckets at approximate quantile edges, a bucket's offset is a
+    running total over the (group, bucket) counts (at most ``buckets`` rows
+    per group), and the position of every distinct value is its bucket offset
+    plus a running count inside its own bucket.  Only the rows holding the
+    needed order statistics are kept, one or two per (group, q).
+    Returns (group, q, quantile).
+    """
+    counts = long.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    probs = [i / buckets for i in range(1, buckets)]
+    edges = long.groupBy(group).agg(
+        F.percentile_approx(value, probs, 10 * buckets).alias("_edges"), F.count(value).alias("_n")
+    )
+    # One row per group: the edge table is bounded by the number of groups times ``buckets``.
+    b = counts.join(F.broadcast(edges), group).withColumn(
+        "_bucket", F.size(F.filter("_edges", lambda e: e < F.col(value)))
+    ).drop("_edges")
+    totals = b.groupBy(group, "_bucket").agg(F.sum("_c").alias("_t"))
+    wb = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(group, "_bucket", F.coalesce(F.sum("_t").over(wb), F.lit(0)).alias("_o"))
+    wr = Window.partitionBy(group, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = b.join(offsets, [group, "_bucket"]).withColumn(
+        "_before", F.col("_o") + F.coalesce(F.sum("_c").over(wr), F.lit(0))
+    )
+    targets = [
+        F.struct(F.lit(q).alias("q"), F.floor(F.lit(q) * (F.col("_n") - 1)).alias("lo"),
+                 (F.lit(q) * (F.col("_n") - 1) - F.floor(F.lit(q) * (F.col("_n") - 1))).alias("frac"))
+        for q in qs
+    ]
+    want = ranked.select("*", F.explode(F.array(*targets)).alias("_q")).select(
+        group, value, "_before", "_c", "_n", "_q.q", "_q.lo", "_q.frac"
+    )
+    lo = want.where((F.col("_before") <= F.col("lo")) & (F.col("lo") < F.col("_before") + F.col("_c")))
+    hi = want.where(
+        (F.col("_before") <= F.col("lo") + 1) & (F.col("lo") + 1 < F.col("_before") + F.col("_c"))
+    ).select(group, "q", F.col(value).alias("_hi"))
+    return lo.join(hi, [group, "q"], "left").select(
+        group, "q",
+        (F.col(value) + F.col("frac") * (F.coalesce(F.col("_hi"), F.col(value)) - F.col(value))).alias("quantile"),
+    )

@@ -158,3 +158,10 @@ FROM r
 """
 
 WRITE_PARQUET_SQL = "SELECT * FROM meter_readings"
+
+DESCRIBE_NUMERIC_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, COUNT({c}) AS count, AVG({c}) AS mean, STDDEV_SAMP({c}) AS std, MIN({c}) AS min, "
+    f"QUANTILE_CONT({c}, 0.25) AS p25, QUANTILE_CONT({c}, 0.5) AS p50, QUANTILE_CONT({c}, 0.75) AS p75, "
+    f"MAX({c}) AS max FROM alloy_tests"
+    for c in ALLOY_NUMERIC
+)

@@ -42,6 +42,7 @@ CASES = {
     "dedup_readings": (enj.dedup_readings_job, enj.DEDUP_READINGS_SQL),
     "daily_consumer_usage": (enj.daily_consumer_usage_job, enj.DAILY_CONSUMER_USAGE_SQL),
     "distinct_labels": (dj.distinct_labels_job, dj.DISTINCT_LABELS_SQL),
+    "describe_numeric": (dj.describe_numeric_job, dj.DESCRIBE_NUMERIC_SQL),
     "filter_classes": (dj.filter_classes_job, dj.FILTER_CLASSES_SQL),
     "first_rows": (dj.first_rows_job, dj.FIRST_ROWS_SQL),
     "index_category": (dj.index_category_job, dj.INDEX_CATEGORY_SQL),

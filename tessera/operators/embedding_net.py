@@ -192,16 +192,15 @@ def train(
             parts.select("block", "n", "loss_sum", "steps", F.posexplode("values").alias("i", "v"))
             .groupBy("block", "i")
             .agg(F.sum("v").alias("v"), F.sum("n").alias("n"), F.sum("loss_sum").alias("loss_sum"), F.max("steps").alias("steps"))
-            .collect()
+            .toPandas()
         )
         bstate.unpersist()
-        if not summed:
+        if len(summed) == 0:
             raise ValueError("no training documents")
         total = np.zeros_like(state)
-        for r in summed:
-            total[r["block"] * BLOCK + r["i"]] = r["v"]
-        any_row = next(r for r in summed if r["block"] == 0 and r["i"] == 0)
-        n_total = any_row["n"]
+        total[summed["block"].to_numpy(np.int64) * BLOCK + summed["i"].to_numpy(np.int64)] = summed["v"].to_numpy()
+        any_row = summed[(summed["block"] == 0) & (summed["i"] == 0)].iloc[0]
+        n_total = float(any_row["n"])
         state = total / n_total
         t0 += int(any_row["steps"])
         train_loss = float(any_row["loss_sum"]) / n_total

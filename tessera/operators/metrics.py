@@ -113,3 +113,34 @@ def actual_vs_predicted(df: DataFrame, y: str, pred: str, width: float = 50.0) -
     return d.groupBy(band.alias("band_low")).agg(
         F.count(F.lit(1)).alias("n"), F.avg(y).alias("mean_actual"), F.avg(pred).alias("mean_predicted")
     ).orderBy("band_low")
+
+
+def row_errors(y: str, pred: str) -> list[Column]:
+    """Per-row absolute, squared and percentage error (percentage NULL when the truth is 0)."""
+    e = F.col(pred) - F.col(y)
+    return [
+        F.abs(e).alias("abs_error"),
+        (e * e).alias("squared_error"),
+        F.try_divide(F.lit(100.0) * F.abs(e), F.col(y)).alias("pct_error"),
+    ]
+
+
+def metric_report(model: str, metrics: DataFrame, names: dict[str, str]) -> DataFrame:
+    """One row of metrics unpivoted to (model, metric, value) rows, named as given."""
+    return metrics.select(
+        F.lit(model).alias("model"),
+        F.explode(F.array(*[F.struct(F.lit(label).alias("metric"), F.col(col).cast("double").alias("value"))
+                            for col, label in names.items()])).alias("m"),
+    ).select("model", "m.metric", "m.value")
+
+
+def rank_classes(probs: str, names: list[str]) -> Column:
+    """Classes by descending probability as (class, name, pct) structs; ties by class index."""
+    arr = F.col(probs)
+    idx = F.sequence(F.lit(0), F.size(arr) - 1)
+    pairs = F.transform(idx, lambda i: F.struct((-F.get(arr, i)).alias("neg"), i.alias("cls")))
+    table = F.array(*[F.lit(n) for n in names])
+    return F.transform(
+        F.array_sort(pairs),
+        lambda s: F.struct(s["cls"].alias("class"), F.get(table, s["cls"]).alias("name"), (F.lit(-100.0) * s["neg"]).alias("pct")),
+    )

@@ -103,6 +103,20 @@ def classification_metrics_job(spark: SparkSession, tables_dir: str) -> DataFram
     return mx.classification_metrics(rain_forecast(spark, tables_dir), "y", "predicted", "p")
 
 
+def strength_row_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-test absolute, squared and percentage error of the stand-in strength predictor."""
+    a = read_table(spark, tables_dir, "alloy_tests")
+    d = a.select("test_id", F.col("tensile_strength_mpa").alias("y"),
+                 (F.lit(STRENGTH_SLOPE) * F.col("proof_stress_mpa") + F.lit(STRENGTH_OFFSET)).alias("prediction"))
+    return d.where(F.col("y").isNotNull() & F.col("prediction").isNotNull()).select("test_id", "y", "prediction", *mx.row_errors("y", "prediction"))
+
+
+def strength_metric_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stand-in strength predictor's error measures as (model, metric, value) rows."""
+    m = mx.regression_metrics(strength_predictions(spark, tables_dir), "y", "prediction")
+    return mx.metric_report("strength_stand_in", m, {"mae": "MAE", "mse": "MSE", "rmse": "RMSE", "r2": "R2", "mape_accuracy": "MAPE_Accuracy"})
+
+
 def confusion_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mx.confusion_matrix(spark, rain_forecast(spark, tables_dir), "y", "predicted")
 
@@ -143,6 +157,14 @@ SELECT n, (tp + tn) / n AS accuracy,
 FROM c
 """
 
+STRENGTH_ROW_ERRORS_SQL = """
+SELECT test_id, tensile_strength_mpa AS y, 1.28 * proof_stress_mpa + 60 AS prediction,
+       ABS(1.28 * proof_stress_mpa + 60 - tensile_strength_mpa) AS abs_error,
+       (1.28 * proof_stress_mpa + 60 - tensile_strength_mpa) * (1.28 * proof_stress_mpa + 60 - tensile_strength_mpa) AS squared_error,
+       CASE WHEN tensile_strength_mpa <> 0 THEN 100 * ABS(1.28 * proof_stress_mpa + 60 - tensile_strength_mpa) / tensile_strength_mpa END AS pct_error
+FROM alloy_tests WHERE tensile_strength_mpa IS NOT NULL AND proof_stress_mpa IS NOT NULL
+"""
+
 CONFUSION_MATRIX_SQL = _RAIN + """
 , g AS (SELECT * FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) t(actual, predicted))
 SELECT g.actual, g.predicted, COUNT(d.y) AS rows

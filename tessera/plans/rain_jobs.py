@@ -150,21 +150,12 @@ def rbf_svm_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rbf_svm(*modelling_table(spark, tables_dir))
 
 
-def metric_rows(model: str, metrics: DataFrame, names: dict[str, str]) -> DataFrame:
-    """One model's metrics row unpivoted to (model, metric, value)."""
-    return metrics.select(
-        F.lit(model).alias("model"),
-        F.explode(F.array(*[F.struct(F.lit(label).alias("metric"), F.col(col).cast("double").alias("value"))
-                            for col, label in names.items()])).alias("m"),
-    ).select("model", "m.metric", "m.value")
-
-
 def rain_model_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test-set metrics of the five models on one shared split (16 rows)."""
     d, feats = modelling_table(spark, tables_dir)
     test = F.col("split") == "test"
     lin = mx.regression_metrics(linear_regression(d, feats).where(test), "actual", "predicted")
-    parts = [metric_rows("LinearRegression", lin, {"mae": "MAE", "mse": "MSE", "r2": "R2"})]
+    parts = [mx.metric_report("LinearRegression", lin, {"mae": "MAE", "mse": "MSE", "r2": "R2"})]
     for model, prefix, fn in (("KNN", "KNN", knn_classifier), ("DecisionTree", "Tree", tree_classifier),
                               ("LR", "LR", logistic_l2), ("SVM", "SVM", rbf_svm)):
         pred = fn(d, feats).where(test)
@@ -173,7 +164,7 @@ def rain_model_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame
         names = {"accuracy": f"{prefix}_Accuracy_Score", "jaccard": f"{prefix}_JaccardIndex", "f1": f"{prefix}_F1_Score"}
         if model == "LR":
             names["log_loss"] = "LR_Log_Loss"
-        parts.append(metric_rows(model, m, names))
+        parts.append(mx.metric_report(model, m, names))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

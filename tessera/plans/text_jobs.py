@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import label_name, seeded_unit
 from tessera.operators import embedding_net as net
+from tessera.operators import metrics as mx
 from tessera.operators import text as tx
 from tessera.plans.model_jobs import model_dir
 from tessera.session import path_exists, scratch_path
@@ -151,9 +152,12 @@ def review_attribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     train_classifier(spark, tables_dir)
     attr = _materialized(spark, tx.normalize_attributions(attributions(spark, tables_dir)), "review_attributions")
     top = tx.top_tokens(attr).join(attr.select("review_id", "position", "normalized"), ["review_id", "position"])
-    pred = classify_texts_job(spark, tables_dir).select("review_id", "label", "predicted", "predicted_name", "confidence_pct")
-    return top.join(pred, "review_id").select(
+    pred = classify_texts_job(spark, tables_dir).select(
         "review_id", "label", "predicted", "predicted_name", "confidence_pct",
+        mx.rank_classes("probs", tx.REVIEW_CLASS_NAMES).alias("ranked_classes"),
+    )
+    return top.join(pred, "review_id").select(
+        "review_id", "label", "predicted", "predicted_name", "confidence_pct", "ranked_classes",
         "rank", "position", "token", "attribution", "normalized",
     )
 

@@ -134,6 +134,20 @@ def top_students(records: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
+def student_profile(
+    students: DataFrame, scores: DataFrame, attendance: DataFrame, placements: DataFrame
+) -> DataFrame:
+    """Every student with mean score, attendance sheets and placement rows,
+    NULL where absent: the student master before placement defaults."""
+    return (
+        students.join(student_avg_score(scores), "student_id", "left")
+        .join(attendance, "student_id", "left")
+        .join(placements, "student_id", "left")
+        .select("student_id", "name", "major", "avg_score", "total_classes", "attended_classes",
+                "company", "package_lpa", "is_placed")
+    )
+
+
 MASTER_COLUMNS = [
     "student_id", "name", "major", "avg_score", "total_classes", "attended_classes",
     "company", "package_lpa", "is_placed", "attendance_pct",

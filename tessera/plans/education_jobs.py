@@ -80,6 +80,11 @@ def student_master_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ed.student_master(t["students"], t["scores"], t["attendance"], t["placements"])
 
 
+def student_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir, ["students", "scores", "attendance", "placements"])
+    return ed.student_profile(t["students"], t["scores"], t["attendance"], t["placements"])
+
+
 MASTER_FOLDER = "master_analytics"
 
 
@@ -169,3 +174,12 @@ FROM records GROUP BY name, major
 ORDER BY overall_avg DESC NULLS LAST, name ASC NULLS LAST, major ASC NULLS LAST
 LIMIT 3
 """
+
+STUDENT_PROFILE_SQL = """
+WITH avg AS (SELECT student_id, CAST(ROUND(AVG(CAST(score AS DECIMAL(24,6))), 2) AS DOUBLE) AS avg_score
+             FROM scores GROUP BY student_id)
+SELECT s.student_id, s.name, s.major, a.avg_score, t.total_classes, t.attended_classes, p.company, p.package_lpa, p.is_placed
+FROM students s LEFT JOIN avg a ON s.student_id = a.student_id
+LEFT JOIN attendance t ON s.student_id = t.student_id
+LEFT JOIN placements p ON s.student_id = p.student_id
+"""

@@ -52,6 +52,11 @@ def modelling_table(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, li
     return spark.read.parquet(path), feats
 
 
+def numeric_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The all-numeric weather table every rain model starts from."""
+    return fx.numeric_table(read_table(spark, tables_dir, "rain_obs"))
+
+
 def linear_regression(d: DataFrame, feats: list[str]) -> DataFrame:
     train = d.where(F.col("split") == "train")
     fit = ls.solve(ls.total(ls.sufficient_stats(train, feats, [TARGET])))

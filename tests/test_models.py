@@ -197,3 +197,20 @@ def test_forest_predictions_within_train_range(spark, small, job):
     train = sj.split_tests(spark, small).where("split = 'train'")
     lo, hi = train.agg(F.min("proof_stress_mpa"), F.max("proof_stress_mpa")).first()
     assert all(lo - 1e-9 <= r["proof_stress_pred"] <= hi + 1e-9 for r in out)
+
+
+def test_numeric_table_dummies(spark, odd):
+    from tessera.operators import features as fx
+    from tessera.sources.tables import read_table
+
+    raw = read_table(spark, odd, "rain_obs")
+    nt = fx.numeric_table(raw)
+    assert all(t == "double" for c, t in nt.dtypes if c != "obs_id")
+    assert "obs_date" not in nt.columns and "location" not in nt.columns
+    raw_rows = {r["obs_id"]: r for r in raw.collect()}
+    for r in nt.limit(200).collect():
+        src = raw_rows[r["obs_id"]]
+        for col in fx.RAIN_CATEGORICAL:
+            hot = [c for c in nt.columns if c.startswith(col + "_") and r[c] == 1.0]
+            assert hot == ([] if src[col] is None else [f"{col}_{src[col]}"])
+        assert r["rain_today"] == {"Yes": 1.0, "No": 0.0}.get(src["rain_today"])

@@ -23,6 +23,8 @@ CASES = {
     "placement_trends": (edj.placement_trends_job, edj.PLACEMENT_TRENDS_SQL),
     "semester_report": (edj.semester_report_job, edj.SEMESTER_REPORT_SQL),
     "top_students": (edj.top_students_job, edj.TOP_STUDENTS_SQL),
+    "student_profile": (edj.student_profile_job, edj.STUDENT_PROFILE_SQL),
+    "strength_row_errors": (mj.strength_row_errors_job, mj.STRENGTH_ROW_ERRORS_SQL),
     "high_consumption": (enj.high_consumption_job, enj.HIGH_CONSUMPTION_SQL),
     "enrich_readings": (enj.enrich_readings_job, enj.ENRICH_READINGS_SQL),
     "category_readings": (enj.category_readings_job, enj.CATEGORY_READINGS_SQL),

@@ -43,5 +43,8 @@ def encode_subwords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     the longest sequence of its split; the vocabulary is learned from train."""
     d = labelled_messages(spark, tables_dir)
     vocab = sw.learn_vocabulary(spark, d.where(F.col("split") == "train"))
-    enc = sw.encode_subwords(spark, d, vocab)
-    return sw.pad_per_split(enc.select("msg_id", "split", "label", "ids"))
+    # Written once: padding needs each split's longest sequence and then the
+    # sequences themselves, and the segmentation should run only once.
+    path = scratch_path(spark, "subword_ids")
+    sw.encode_subwords(spark, d, vocab).select("msg_id", "split", "label", "ids").write.mode("overwrite").parquet(path)
+    return sw.pad_per_split(spark.read.parquet(path))

@@ -5,11 +5,15 @@ pooling over the unmasked positions, a 16-unit ReLU layer and a softmax over
 the classes.  Its arithmetic is a few NumPy matrix products per batch.
 
 Training is synchronous parameter averaging: each epoch the current weights
-and Adam moments are broadcast, every partition runs one local epoch of Adam
-over its own documents in mini-batches, and the partitions' results are
-summed by a distributed aggregation weighted by their document counts.  Only
-the averaged weights (about 66k numbers, independent of the data size) reach
-the driver.  Evaluation, class probabilities and integrated-gradient
+and Adam moments are broadcast, every shard runs one local epoch of Adam over
+its own documents in mini-batches, and the shards' results are summed by a
+distributed aggregation weighted by their document counts.  A document's
+shard is a hash of its id and the shard count follows from the number of
+documents (``docs_per_shard``), so the trained weights depend on the data and
+the configuration only, not on how the input happens to be partitioned.
+Small corpora train in one shard, which is plain sequential Adam.  Only the
+averaged weights (about 66k numbers, independent of the data size) reach the
+driver.  Evaluation, class probabilities and integrated-gradient
 attributions run per partition through ``mapInPandas`` with broadcast weights.
 """
 
@@ -41,6 +45,8 @@ class NetConfig:
     beta2: float = 0.999
     eps: float = 1e-7
     seed: int = 42
+    # Documents per training shard; a shard's ids are held in one task's memory.
+    docs_per_shard: int = 50_000
 
     def shapes(self) -> dict[str, tuple[int, ...]]:
         return {
@@ -150,6 +156,31 @@ def _ids(pdf: pd.DataFrame, col: str = "token_ids") -> np.ndarray:
 BLOCK = 4096
 
 
+def _shard_epoch(bstate, t0: int, epoch: int, cfg: NetConfig):
+    """The per-shard function of one epoch: one local Adam epoch from the broadcast state."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        if len(pdf) == 0:
+            return pd.DataFrame(columns=["block", "n", "loss_sum", "steps", "values"])
+        # Rows reach a group in shuffle order; sorting fixes the batch order.
+        pdf = pdf.sort_values("review_id", kind="stable", ignore_index=True)
+        ids, y = _ids(pdf), pdf["label"].to_numpy(np.int64)
+        seed = (cfg.seed * 1_000_003 + epoch * 7919 + int(pdf["_shard"].iloc[0])) % (2**32)
+        new, loss_sum, steps = local_epoch(ids, y, bstate.value, t0, cfg, seed)
+        n = len(y)
+        weighted = new * n
+        blocks = [weighted[i:i + BLOCK] for i in range(0, len(weighted), BLOCK)]
+        return pd.DataFrame({
+            "block": np.arange(len(blocks), dtype=np.int32),
+            "n": np.full(len(blocks), n, np.int64),
+            "loss_sum": [loss_sum] + [0.0] * (len(blocks) - 1),
+            "steps": np.full(len(blocks), steps, np.int64),
+            "values": blocks,
+        })
+
+    return run
+
+
 def train(
     spark: SparkSession, fit: DataFrame, val: DataFrame, epochs: int = 5, cfg: NetConfig | None = None
 ) -> tuple[np.ndarray, list[tuple[int, float, float, float]]]:
@@ -164,29 +195,14 @@ def train(
     t0 = 0
     history = []
     sc = spark.sparkContext
+    shards = max(1, -(-fit.count() // cfg.docs_per_shard))
+    sharded = fit.select(
+        F.pmod(F.xxhash64("review_id"), F.lit(shards)).alias("_shard"), "review_id", "label", "token_ids"
+    )
     for epoch in range(1, epochs + 1):
         bstate = sc.broadcast(state)
-
-        def run(batches, bstate=bstate, t0=t0, epoch=epoch):
-            pdf = pd.concat(list(batches), ignore_index=True)
-            if len(pdf) == 0:
-                return
-            ids, y = _ids(pdf), pdf["label"].to_numpy(np.int64)
-            seed = (cfg.seed * 1_000_003 + epoch * 7919 + int(pdf["review_id"].min())) % (2**32)
-            new, loss_sum, steps = local_epoch(ids, y, bstate.value, t0, cfg, seed)
-            n = len(y)
-            weighted = new * n
-            blocks = [weighted[i:i + BLOCK] for i in range(0, len(weighted), BLOCK)]
-            yield pd.DataFrame({
-                "block": np.arange(len(blocks), dtype=np.int32),
-                "n": np.full(len(blocks), n, np.int64),
-                "loss_sum": [loss_sum] + [0.0] * (len(blocks) - 1),
-                "steps": np.full(len(blocks), steps, np.int64),
-                "values": blocks,
-            })
-
-        parts = fit.select("review_id", "label", "token_ids").mapInPandas(
-            run, "block int, n long, loss_sum double, steps long, values array<double>"
+        parts = sharded.groupBy("_shard").applyInPandas(
+            _shard_epoch(bstate, t0, epoch, cfg), "block int, n long, loss_sum double, steps long, values array<double>"
         )
         summed = (
             parts.select("block", "n", "loss_sum", "steps", F.posexplode("values").alias("i", "v"))

@@ -83,6 +83,33 @@ def test_network_gradient_matches_finite_differences():
         assert math.isclose(num, g[j], rel_tol=1e-4, abs_tol=1e-7)
 
 
+def test_training_ignores_input_partitioning(spark):
+    # Made-up id sequences: 300 documents of 3 classes, some all padding.
+    rng = np.random.default_rng(7)
+    rows = []
+    for rid in range(300):
+        ids = [int(x) for x in rng.integers(0, 40, size=12)]
+        if rid % 37 == 0:
+            ids = [0] * 12
+        rows.append((rid, rid % 3, ids))
+    docs = spark.createDataFrame(rows, "review_id long, label long, token_ids array<int>")
+    cfg = net.NetConfig(vocab=40, dim=8, hidden=4, batch=16, docs_per_shard=70)
+    val = docs.where("review_id < 30")
+    w1, h1 = net.train(spark, docs.coalesce(1), val, epochs=2, cfg=cfg)
+    w2, h2 = net.train(spark, docs.repartition(7), val, epochs=2, cfg=cfg)
+    assert np.allclose(w1, w2, rtol=1e-9, atol=1e-12)
+    assert [r[0] for r in h1] == [1, 2]
+    assert all(math.isclose(a[1], b[1], rel_tol=1e-9) for a, b in zip(h1, h2))
+    # With one shard, training is plain sequential Adam over the sorted documents.
+    one = net.NetConfig(vocab=40, dim=8, hidden=4, batch=16, docs_per_shard=1000)
+    w, _ = net.train(spark, docs.repartition(5), val, epochs=1, cfg=one)
+    pdf = docs.toPandas().sort_values("review_id")
+    state = np.concatenate([net.init_params(one), np.zeros(one.size()), np.zeros(one.size())])
+    seed = (one.seed * 1_000_003 + 7919) % (2**32)
+    ref, _, _ = net.local_epoch(net._ids(pdf), pdf["label"].to_numpy(np.int64), state, 0, one, seed)
+    assert np.allclose(w, ref[:one.size()], rtol=1e-9, atol=1e-12)
+
+
 def test_training_history_and_attributions(spark, small):
     hist = tj.embedding_classifier_job(spark, small).orderBy("epoch").collect()
     assert [r["epoch"] for r in hist] == [1, 2, 3, 4, 5]

@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import language, near_duplicates, packing, quality, token_counts, toxicity
+from tessera.llm import decontamination, language, near_duplicates, packing, quality, secrets, token_counts, toxicity
+from tessera.session import scratch_path
 from tessera.sources.tables import table_path
 
 
@@ -67,3 +68,24 @@ def pack_documents_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str
     """Place of every piece of every document in training sequences of 2048 tokens."""
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_documents(read(spark, tables_dir, "documents"), vocabulary, keep=["doc_id"])
+
+
+def benchmark_leaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document lies in passages of ten words or more of benchmark items, and of how many items."""
+    found = decontamination.contamination(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def secrets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds secrets, each distinct content scanned once under a new ledger."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(docs, scratch_path(spark, "secret-ledger"))
+    spans = F.col("secret_spans")
+    number = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+    joined = lambda column: F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    base = F.filter(spans, lambda s: s["kind"].isin("assign", "access", "hex"))
+    return found.select(
+        "doc_id", number("assign").alias("n_assign"), number("access").alias("n_access"), number("hex").alias("n_hex"),
+        F.sha2(joined(base), 256).alias("base_sha256"), joined(spans).alias("spans"))

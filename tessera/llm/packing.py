@@ -11,14 +11,18 @@ pieces of each length and looks up their places.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,30 +33,53 @@ from tessera.llm.storage import stored
 class WordIds(dict):
     """Token ids of texts, as little-endian 32-bit bytes, by way of their white-space separated words.
 
-    The tokenizer must never join characters across white space, as those that drop
-    white space do.  The dictionary holds words seen, up to about ``max_words``.
+    The tokenizer must fold case, drop white space and split words by a pattern into
+    byte-level parts.  Unseen words of plain letters, digits and ASCII marks are split
+    by that pattern here and only new parts go to the tokenizer's model; any other
+    word goes through the whole tokenizer.  The dictionaries hold the words and parts
+    seen, up to about ``max_words`` each, then forget them all.
     """
 
-    def __init__(self, tokenizer_file: str, max_words: int = 600_000) -> None:
+    def __init__(self, tokenizer_file: str, max_words: int = 800_000) -> None:
         from tokenizers import Tokenizer
 
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.max_words = Tokenizer.from_file(tokenizer_file), max_words
+        with open(tokenizer_file, encoding="utf-8") as f:
+            split = json.load(f)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.split, self.model, self.parts = regex.compile(split).findall, self.tokenizer.model, {}
+        # The byte-level alphabet: printable Latin-1 bytes stand for themselves, the others for the next free characters.
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        other = [b for b in range(256) if b not in plain]
+        self.alphabet = dict(zip(plain, plain)) | {b: 256 + i for i, b in enumerate(other)}
+
+    def part(self, part: str) -> bytes:
+        if (found := self.parts.get(part)) is None:
+            symbols = part if part.isascii() else part.encode().decode("latin-1").translate(self.alphabet)
+            found = self.parts[part] = array("I", [t.id for t in self.model.tokenize(symbols)]).tobytes()
+        return found
+
+    def __missing__(self, word: str) -> bytes:
+        if PLAIN(word) and "<|" not in word:
+            found = b"".join(map(self.part, self.split(word.lower())))
+        else:
+            found = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = found
+        return found
 
     def encode(self, text: str) -> bytes:
         if len(self) > self.max_words:
             self.clear()
+        if len(self.parts) > self.max_words:
+            self.parts.clear()
         if not CONTROLS.isdisjoint(text):  # white space to Python only
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        words = text.split()
-        if new := [w for w in set(words) if w not in self]:
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, words))
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 CONTROLS = frozenset("\x1c\x1d\x1e\x1f")
+PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+").fullmatch  # ASCII and the letters of Latin-1
 
 
 def token_pieces(

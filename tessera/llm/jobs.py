@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, language, near_duplicates, packing, quality, secrets, token_counts, toxicity
+from tessera.llm import cross_entropy, decontamination, language, near_duplicates, packing, quality, secrets, token_counts, toxicity
 from tessera.session import scratch_path
 from tessera.sources.tables import table_path
 
@@ -89,3 +89,10 @@ def secrets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", number("assign").alias("n_assign"), number("access").alias("n_access"), number("hex").alias("n_hex"),
         F.sha2(joined(base), 256).alias("base_sha256"), joined(spans).alias("spans"))
+
+
+def cross_entropy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every document reads like those labelled as good, against all others."""
+    labels = read(spark, tables_dir, "labels").groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id", "left")
+    return cross_entropy.cross_entropy_difference(docs, F.col("good"), keep=["doc_id"])

@@ -61,7 +61,9 @@ class WordIds(dict):
         return found
 
     def __missing__(self, word: str) -> bytes:
-        if PLAIN(word) and "<|" not in word:
+        if word.isascii() and word.isalpha():
+            found = self.part(word.lower())
+        elif PLAIN(word) and "<|" not in word:
             found = b"".join(map(self.part, self.split(word.lower())))
         else:
             found = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
@@ -73,12 +75,12 @@ class WordIds(dict):
             self.clear()
         if len(self.parts) > self.max_words:
             self.parts.clear()
-        if not CONTROLS.isdisjoint(text):  # white space to Python only
+        if any(c in text for c in CONTROLS):  # white space to Python only
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         return b"".join(map(self.__getitem__, text.split()))
 
 
-CONTROLS = frozenset("\x1c\x1d\x1e\x1f")
+CONTROLS = "\x1c\x1d\x1e\x1f"
 PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+").fullmatch  # ASCII and the letters of Latin-1
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import decontamination, language, near_duplicates, packing, secrets
 from tessera.llm.storage import stored
-from tessera.session import scratch_path
+from tessera.session import let_workers_import, scratch_path
 from tessera.sources.tables import table_path
 
 
@@ -62,6 +62,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Packed pieces of the documents that every stage keeps."""
+    let_workers_import(spark)
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, tables_dir), f"stage-{name}")

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import cross_entropy, decontamination, language, near_duplicates, packing, quality, secrets, token_counts, toxicity
-from tessera.session import scratch_path
+from tessera.session import let_workers_import, scratch_path
 from tessera.sources.tables import table_path
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    let_workers_import(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 

@@ -20,6 +20,11 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def hour_start(t: Column) -> Column:
+    """The clock hour of a zone-free time, the same in every session time zone."""
+    return t - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(t), F.second(t).cast("decimal(18,6)"))
+
+
 def parse_time(c: str | Column, fmt: str = READING_TIME_FORMAT) -> Column:
     """Text to a time-zone-free timestamp; NULL for impossible dates or other layouts.
 

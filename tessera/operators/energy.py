@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import as_decimal, exact_sum, parse_time
+from tessera.functions.columns import as_decimal, exact_sum, hour_start, parse_time
 
 KWH_SCALE = 3
 READING_COLUMNS = ["reading_id", "meter_id", "consumer_id", "timestamp", "energy_kwh", "received_at"]
@@ -186,7 +186,7 @@ def hourly_region_load(readings: DataFrame, consumers: DataFrame) -> DataFrame:
     """Total kWh and reading count per region and clock hour that has readings."""
     t = reading_time(readings)
     usable = readings.where(t.isNotNull() & F.col("energy_kwh").isNotNull()).withColumn(
-        "hour_start", F.date_trunc("hour", t).cast("timestamp_ntz")
+        "hour_start", hour_start(t)
     )
     per = usable.groupBy("consumer_id", "hour_start").agg(
         exact_sum("energy_kwh", KWH_SCALE).alias("kwh"), F.count(F.lit(1)).alias("n")
@@ -245,7 +245,7 @@ def align_weather_hourly(weather: DataFrame) -> DataFrame:
     return (
         weather.withColumn("_t", t)
         .where(F.col("_t").isNotNull())
-        .groupBy("region", F.date_trunc("hour", F.col("_t")).cast("timestamp_ntz").alias("hour_start"))
+        .groupBy("region", hour_start(F.col("_t")).alias("hour_start"))
         .agg(
             F.count(F.lit(1)).alias("reports"),
             F.avg("temperature").alias("temperature"),

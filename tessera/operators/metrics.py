@@ -33,7 +33,7 @@ def roc_auc(df: DataFrame, label: str, score: str) -> DataFrame:
     ).select(
         F.coalesce(F.col("positives"), F.lit(0)).cast("long").alias("positives"),
         F.coalesce(F.col("negatives"), F.lit(0)).cast("long").alias("negatives"),
-        F.when((F.col("positives") > 0) & (F.col("negatives") > 0), F.col("_u") / (F.col("positives") * F.col("negatives")))
+        F.when((F.col("positives") > 0) & (F.col("negatives") > 0), F.col("_u") / (F.col("positives").cast("double") * F.col("negatives")))
         .cast("double").alias("auc"),
     )
 
@@ -86,7 +86,7 @@ def classification_metrics(df: DataFrame, y: str, pred: str, prob: str, eps: flo
     den_f = 2 * F.col("tp") + F.col("fp") + F.col("fn")
     return a.select(
         "n",
-        ((F.col("tp") + F.col("tn")) / F.col("n")).alias("accuracy"),
+        F.try_divide(F.col("tp") + F.col("tn"), F.col("n")).alias("accuracy"),
         F.when(den_j > 0, F.col("tp") / den_j).otherwise(0.0).alias("jaccard"),
         F.when(den_f > 0, 2 * F.col("tp") / den_f).otherwise(0.0).alias("f1"),
         "log_loss",

@@ -74,7 +74,7 @@ def fit_placement_model(master: DataFrame, max_iter: int = 10) -> tuple[DataFram
     empty both sides become the whole complete table.  The complete rows are
     cached because they feed a count, the fit and the evaluation.
     """
-    complete = complete_rows(master.select(*PLACEMENT_FEATURES, PLACEMENT_LABEL), PLACEMENT_FEATURES + [PLACEMENT_LABEL])
+    complete = complete_rows(master, PLACEMENT_FEATURES + [PLACEMENT_LABEL])  # whole rows: equal features are drawn apart
     complete = complete.withColumn("label", F.col(PLACEMENT_LABEL).cast("double")).cache()
     n = complete.count()
     if n < 2:
@@ -146,26 +146,27 @@ def score_placements(requests: DataFrame, intercept: float, coefs: list[float])
 DEMAND_COLUMNS = ["category", "temperature", "humidity", "energy_kwh"]
 
 
-def demand_pipeline() -> Pipeline:
-    """Index categories by descending frequency (ties by text), one-hot with
-    the last level dropped, assemble with temperature and humidity, and fit
-    least squares through the normal equations."""
+def demand_pipeline(complete: DataFrame) -> Pipeline:
+    """Index the categories of all complete rows by descending frequency (ties by
+    text), one-hot with the last level dropped, assemble with temperature and
+    humidity, and fit least squares through the normal equations.  A single
+    category carries no information and is left out."""
+    levels = StringIndexer(inputCol="category", outputCol="category_index", stringOrderType="frequencyDesc").fit(complete)
+    several = len(levels.labels) > 1
+    one_hot = [OneHotEncoder(inputCols=["category_index"], outputCols=["category_vec"], dropLast=True)] if several else []
     return Pipeline(stages=[
-        StringIndexer(inputCol="category", outputCol="category_index", stringOrderType="frequencyDesc"),
-        OneHotEncoder(inputCols=["category_index"], outputCols=["category_vec"], dropLast=True),
-        VectorAssembler(inputCols=["category_vec", "temperature", "humidity"], outputCol="features"),
+        levels, *one_hot,
+        VectorAssembler(inputCols=["category_vec"] * several + ["temperature", "humidity"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="energy_kwh", solver="normal", regParam=0.0, fitIntercept=True),
     ])
 
 
 def demand_model(master: DataFrame) -> tuple[PipelineModel | None, DataFrame]:
     """Fit the demand model on a seeded 80% of complete master rows; report test RMSE."""
-    d = complete_rows(master.select(*DEMAND_COLUMNS), DEMAND_COLUMNS).withColumn(
-        "humidity", F.col("humidity").cast("double")
-    )
-    train, test = seeded_split(d)
+    d = complete_rows(master, DEMAND_COLUMNS).withColumn("humidity", F.col("humidity").cast("double"))
+    train, test = (side.select(*DEMAND_COLUMNS) for side in seeded_split(d))  # drawn on whole rows
     train = train.cache()
-    model = demand_pipeline().fit(train)
+    model = demand_pipeline(d).fit(train)
     pred = model.transform(test)
     err = F.col("prediction") - F.col("energy_kwh")
     rmse = pred.agg(F.count(F.lit(1)).alias("test_rows"), F.sqrt(F.avg(err * err)).alias("rmse"))

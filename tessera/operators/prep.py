@@ -85,7 +85,7 @@ def drop_incomplete(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Count, mean, sample std, min, interpolated quartiles and max per column.
+    """Count, mean, sample std, min, interpolated quartiles and max per column; without values, count 0 and NULLs.
 
     The table is unpivoted to (column_name, value) so one aggregation handles
     every column; the quartiles are exact and computed by distributed ranking
@@ -102,8 +102,9 @@ def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     quart = qs.groupBy("column_name").pivot("q", [0.25, 0.5, 0.75]).agg(F.first("quantile"))
     quart = quart.select("column_name", *[F.col(f"`{c}`").alias(n) for c, n in zip(quart.columns[1:], ["p25", "p50", "p75"])])
     order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
-    return agg.join(quart, "column_name", "left").orderBy(order).select(
-        "column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max",
+    every = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return every.join(agg, "column_name", "left").join(quart, "column_name", "left").orderBy(order).select(
+        "column_name", F.coalesce("count", F.lit(0)).alias("count"), "mean", "std", "min", "p25", "p50", "p75", "max",
     )
 
 

@@ -35,6 +35,7 @@ MAX_LENGTH = 512
 WORD_VOCAB = 8000
 # A word or a single punctuation mark, after lower-casing.
 PIECE_PATTERN = r"\w+|[^\w\s]"
+JAVA_UNICODE = "(?U)"  # Python's \w is Unicode-aware by itself
 
 
 def binary_label(label: str | Column, positive: str = "spam", negative: str = "ham") -> Column:
@@ -63,7 +64,7 @@ def spam_scores(model, rows: DataFrame) -> DataFrame:
 
 def words(text: str | Column) -> Column:
     c = F.col(text) if isinstance(text, str) else text
-    return F.regexp_extract_all(F.lower(c), F.lit(PIECE_PATTERN), 0)
+    return F.regexp_extract_all(F.lower(c), F.lit(JAVA_UNICODE + PIECE_PATTERN), 0)
 
 
 def learn_vocabulary(spark: SparkSession, train_texts: DataFrame, text: str = "message", size: int = WORD_VOCAB) -> list[str]:

@@ -26,7 +26,8 @@ from tessera.streaming import scoring
 
 def model_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
     """Where the model ``name`` fitted on ``tables_dir`` is kept."""
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
+    place = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), "models", f"{name}-{tag}")
 
 

@@ -8,6 +8,7 @@ skew-join splitting and partition coalescing), so a cluster's own tuning wins.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,16 +42,27 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tesse
     return configure(spark)
 
 
+def let_workers_import(spark: SparkSession) -> None:
+    """Let Python workers find this package where it lies, also if it is not installed."""
+    env = spark.sparkContext.environment
+    home = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    if home not in env.get("PYTHONPATH", "").split(os.pathsep):
+        env["PYTHONPATH"] = os.pathsep.join(filter(None, [home, env.get("PYTHONPATH", "")]))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and intermediate tables.
 
     Taken from ``spark.checkpoint.dir`` (the cluster's shared storage).  When
-    the setting is absent, as in a local session, a folder under the system
-    temporary directory is created and recorded in the session so later calls
-    agree.
+    the setting is absent in a local session, a folder under the system temporary
+    directory is created and recorded in the session so later calls agree.  On a
+    cluster that folder would be a different one on every machine, so there the
+    missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="tessera-ckpt-")

@@ -36,7 +36,8 @@ def read_labeled_text(spark: SparkSession, path: str, names: tuple[str, str] = (
     """Read headerless 'label<TAB>text' lines into two text columns.
 
     The line is split at its first tab only, so quotes and later characters are
-    data; a field equal to the NULL marker comes back NULL.
+    data; a field equal to the NULL marker comes back NULL, and the marker with
+    backslashes before it loses one of them.
     """
     lines = spark.read.text(path)
     pos = F.instr("value", "\t")
@@ -44,7 +45,8 @@ def read_labeled_text(spark: SparkSession, path: str, names: tuple[str, str] = (
     rest = F.when(pos > 0, F.expr("substring(value, instr(value, '\t') + 1)"))
 
     def unmark(c):
-        return F.when(c == F.lit(NULL_MARKER), F.lit(None).cast("string")).otherwise(c)
+        literal = F.when(c.rlike(r"^\\{2,}N$"), F.substr(c, F.lit(2))).otherwise(c)
+        return F.when(c == F.lit(NULL_MARKER), F.lit(None).cast("string")).otherwise(literal)
 
     return lines.select(unmark(first).alias(names[0]), unmark(rest).alias(names[1]))
 
@@ -55,10 +57,12 @@ def flatten_text(c) -> F.Column:
 
 
 def write_labeled_text(df: DataFrame, path: str, label: str, text: str) -> None:
-    """Write one 'label<TAB>text' line per row, NULLs as the marker."""
-    line = F.concat(
-        F.coalesce(F.col(label), F.lit(NULL_MARKER)), F.lit("\t"), F.coalesce(flatten_text(F.col(text)), F.lit(NULL_MARKER))
-    )
+    """Write one 'label<TAB>text' line per row, NULLs as the marker and a text equal to it with a backslash more."""
+
+    def mark(c):
+        return F.coalesce(F.when(c.rlike(r"^\\+N$"), F.concat(F.lit("\\"), c)).otherwise(c), F.lit(NULL_MARKER))
+
+    line = F.concat(mark(F.col(label)), F.lit("\t"), mark(flatten_text(F.col(text))))
     df.select(line.alias("value")).write.mode("overwrite").text(path)
 
 

@@ -11,15 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import exact_sum, parse_time
+from tessera.functions.columns import exact_sum, hour_start, parse_time
 from tessera.operators import energy as en
+from tessera.session import list_names
 from tessera.sources.schemas import METER_READINGS
 from tessera.streaming.scoring import run_to_folder, stream_table
 
 KWH_SCALE = 3
-# Copies of a reading share reading_id and received_at; the watermark only
-# bounds how long seen ids are remembered for removing such copies.
-DUPLICATE_WINDOW = "1 day"
 
 
 def reading_stream(spark: SparkSession, readings_path: str) -> DataFrame:
@@ -40,60 +38,63 @@ def run_energy_master(
     return spark.read.parquet(output_dir)
 
 
-def hourly_load_stream(readings: DataFrame, consumers: DataFrame) -> DataFrame:
-    """Running readings count and exact kWh total per (region, hour).
+def new_readings(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """The readings of a batch, each once, that no earlier batch delivered.
 
-    Copies of one reading are removed with watermark-bounded state keyed by
-    (reading_id, received_at).  The aggregation state holds one row per
-    region-hour (bounded by regions x hours, not by readings), and no
-    event-time watermark closes an hour, so readings arriving weeks late still
-    update theirs.
+    Copies of a reading share reading_id and received_at, so a batch is compared only
+    with the ids seen for the arrival days it contains.
     """
-    once = (
-        readings.withColumn("_arrived", F.col("received_at").cast("timestamp"))
-        .withWatermark("_arrived", DUPLICATE_WINDOW)
-        .dropDuplicates(["reading_id", "_arrived"])
-    )
-    known = consumers.select("consumer_id", "region")
-    t = parse_time("timestamp")
-    return (
-        once.join(known, "consumer_id", "inner")
-        .withColumn("_t", t)
-        .where(F.col("_t").isNotNull() & F.col("energy_kwh").isNotNull())
-        .groupBy("region", F.date_trunc("hour", F.col("_t")).alias("hour_start"))
-        .agg(F.count(F.lit(1)).alias("readings"), exact_sum("energy_kwh", KWH_SCALE).alias("_sum"))
-    )
+    once = batch.withColumn("arrival_day", F.to_date("received_at")).dropDuplicates(["reading_id", "received_at"])
+    if seen is None:
+        return once
+    days = [r[0] for r in once.select("arrival_day").distinct().collect()]
+    return once.join(seen.where(F.col("arrival_day").isin(days)), ["arrival_day", "reading_id", "received_at"], "left_anti")
 
 
-def finish_hourly(totals: DataFrame) -> DataFrame:
-    return totals.select(
-        "region", F.col("hour_start").cast("timestamp_ntz").alias("hour_start"), "readings",
-        F.round("_sum", 3).cast("double").alias("total_kwh"),
-    )
+def hourly_load(readings: DataFrame, consumers: DataFrame) -> DataFrame:
+    """Reading count and exact kWh per (region, hour); summed per consumer first, so a busy one is no hot key."""
+    timed = readings.withColumn("_t", parse_time("timestamp")).where(F.col("_t").isNotNull() & F.col("energy_kwh").isNotNull())
+    per = timed.groupBy("consumer_id", hour_start(F.col("_t")).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("n"), exact_sum("energy_kwh", KWH_SCALE).alias("kwh"))
+    joined = per.join(consumers.select("consumer_id", "region"), "consumer_id")
+    return joined.groupBy("region", "hour_start").agg(F.sum("n").alias("readings"), F.sum("kwh").alias("kwh"))
 
 
 def run_hourly_load(
-    spark: SparkSession, readings_path: str, consumers: DataFrame, output_dir: str, checkpoint_dir: str
+    spark: SparkSession, readings_path: str, consumers: DataFrame, output_dir: str, checkpoint_dir: str, max_files: int = 1000
 ) -> DataFrame:
-    """Keep ``output_dir`` equal to the current hourly totals.
+    """Keep ``output_dir`` equal to the hourly totals of all readings delivered so far.
 
-    The aggregation runs in complete mode and each micro-batch replaces the
-    output table with the full (small) result; replaying a batch after a
-    restart rewrites the same table, so nothing is lost or counted twice.
+    Files may arrive in any order and readings any time late.  Every batch writes its
+    own totals and the ids it has seen under its number; a batch that is repeated after
+    a stop overwrites the same folders, so nothing is lost or counted twice.
     """
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        finish_hourly(batch).write.mode("overwrite").parquet(output_dir)
+    def folder(kind: str, batch_id: int) -> str:
+        return f"{checkpoint_dir}/hourly/{kind}/batch={batch_id}"
+
+    def earlier(kind: str, before: float) -> list[str]:
+        names = [n.removeprefix("batch=") for n in list_names(spark, f"{checkpoint_dir}/hourly/{kind}")]
+        return [folder(kind, int(n)) for n in names if n.isdigit() and int(n) < before]
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        known = earlier("seen", batch_id)
+        fresh = new_readings(batch, spark.read.option("basePath", f"{checkpoint_dir}/hourly/seen").parquet(*known) if known else None)
+        fresh.select("arrival_day", "reading_id", "received_at").write.mode("overwrite").partitionBy("arrival_day").parquet(folder("seen", batch_id))
+        hourly_load(fresh, consumers).write.mode("overwrite").parquet(folder("totals", batch_id))
 
     q = (
-        hourly_load_stream(reading_stream(spark, readings_path), consumers)
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_dir)
+        stream_table(spark, readings_path, METER_READINGS, max_files)
+        .writeStream.option("checkpointLocation", checkpoint_dir)
         .queryName("hourly_region_load_stream")
-        .foreachBatch(publish)
+        .foreachBatch(add)
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+    if parts := earlier("totals", float("inf")):
+        all_batches = spark.read.parquet(*parts).groupBy("region", "hour_start")
+        totals = all_batches.agg(F.sum("readings").alias("readings"), F.round(F.sum("kwh"), 3).cast("double").alias("total_kwh"))
+        totals.write.mode("overwrite").parquet(output_dir)
     return spark.read.parquet(output_dir)

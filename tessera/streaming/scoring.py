@@ -10,7 +10,6 @@ after a stop or a lost executor neither loses nor repeats rows.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -19,7 +18,7 @@ from tessera.operators.models import score_placements
 from tessera.session import is_file
 
 
-def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files: int = 1000) -> DataFrame:
     """A file stream over a Parquet table, ``max_files`` files per batch.
 
     A table stored as one file is streamed from its folder with a file-name
@@ -55,7 +54,3 @@ def run_to_folder(
 def score_request_stream(stream: DataFrame, intercept: float, coefs: list[float]) -> DataFrame:
     return score_placements(stream, intercept, coefs)
 
-
-def scored_output(spark: SparkSession, output_dir: str, transform: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    df = spark.read.parquet(output_dir)
-    return transform(df) if transform else df

@@ -3,6 +3,8 @@
 import os
 
 from helpers import assert_same_rows, duck
+from pyspark.sql import Window
+
 from tessera.plans import education_jobs as edj
 from tessera.plans import energy_jobs as enj
 from tessera.plans import stream_jobs as stj
@@ -35,3 +37,21 @@ def test_incremental_master_equals_batch_and_is_idempotent(spark, odd, tmp_path)
     again = [tuple(r) for r in stj.incremental_student_master(spark, odd, root).collect()]
     assert_same_rows(again, want)
     assert sorted(os.listdir(os.path.join(root, "_commits"))) == versions
+
+
+def test_hourly_load_counts_late_files_and_survives_a_stop_between_batches(spark, odd, tmp_path):
+    """Readings as several files, the newest arrivals first, one file per batch, more files after a stop."""
+    from pyspark.sql import functions as F
+
+    from tessera.sources.tables import read_table
+    from tessera.streaming import energy as se
+
+    readings, consumers = read_table(spark, odd, "meter_readings"), read_table(spark, odd, "consumers")
+    parts = readings.withColumn("part", F.ntile(4).over(Window.orderBy(F.desc("received_at")))).cache()
+    folder, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    for upto in (2, 4):
+        for p in range(upto - 1, upto + 1):
+            parts.where(F.col("part") == p).drop("part").coalesce(1).write.mode("append").parquet(folder)
+        got = se.run_hourly_load(spark, folder, consumers, out, ck, max_files=1)
+    want = duck(odd).execute(enj.STREAMING_HOURLY_LOAD_SQL).fetchall()
+    assert_same_rows([tuple(r) for r in got.collect()], want)

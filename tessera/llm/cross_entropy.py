@@ -1,143 +1,205 @@
 """Cross-entropy difference: how much better a target model predicts a text than a background model.
 
-Both models are interpolated word-pair models over one vocabulary, counted over all
-documents: the target's over the chosen ones, the background's over the others.  A
-document's score is the mean over its words of the target's loss less the
-background's; low scores resemble the target.
-
-The vocabulary is the ``vocabulary`` most frequent words.  Pair counts lie in a hashed
-table of fixed size, so the models that go to the executors take 8 bytes times
-2**``bits`` however large the corpus is.
+Both models are interpolated word-pair models, counted over all documents: the
+target's over the chosen ones, the background's over the others.  A document's score
+is the mean over its words of the target's loss less the background's; low scores
+resemble the target.
+
+Every distinct word and word pair has a count of its own, under a 64-bit key, so the
+models grow with the corpus and no machine holds a whole one.  Documents are taken in
+chunks of a few megabytes.  Each chunk sends its distinct keys to the buckets of the
+key space, which add up the counts of all chunks and send back those that were asked
+for.  A key occurs once per chunk however common it is, so no bucket is hot.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import blocks
 from tessera.llm.storage import stored
 
-PART = 1 << 14  # slots that travel together when partial counts are added up
+CHUNK_BYTES = 16 << 20
+START = np.uint64(0)  # stands before the first word of a text; words have odd keys, all others even ones
 
 
-def _word_counts(docs: DataFrame) -> DataFrame:
-    """(word, n): occurrences of each word key, added up per block of texts first."""
+def _in_chunks(docs: DataFrame) -> DataFrame:
+    """Add ``__chunk``, the number of a run of documents with up to CHUNK_BYTES of text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for block in blocks.word_blocks(batch.column("__text"), 4 * blocks.BLOCK_BYTES):
-                key, n = np.unique(block.words(blocks.LETTERS_DIGITS, lower=True).key, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["word", "n"])
+            for block in blocks.word_blocks(batch.column("__text"), CHUNK_BYTES):
+                part = batch.slice(block.first, block.n)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.full(block.n, chunk))], [*part.schema.names, "__chunk"])
+                chunk += 1
+
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
+    return docs.mapInArrow(run, kinds + ", __chunk long")
+
+
+def _terms(texts: pa.Array | pa.ChunkedArray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per block of texts: key of each word, key of it with the word before, whether it is its text's first, and the text."""
+    out = []
+    for block in blocks.word_blocks(texts):
+        words = block.words(blocks.LETTERS_DIGITS, lower=True)
+        word = words.key | np.uint64(1)
+        first = np.zeros(len(word), bool)
+        first[words.bounds[:-1][np.diff(words.bounds) > 0]] = True
+        before = np.where(first, START, np.roll(word, 1))
+        pair = blocks.mix(before * np.uint64(0x9E3779B97F4A7C15) + word) & ~np.uint64(1)
+        out.append((word, pair, first, words.text + block.first))
+    return out
 
-    return docs.select("__text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
+def _keys(terms: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]], of: np.ndarray | None = None) -> np.ndarray:
+    """Every occurrence of a word, a pair or a start, in the texts marked by ``of``."""
+    out = [np.zeros(0, np.uint64)]
+    for word, pair, first, text in terms:
+        use = slice(None) if of is None else of[text]
+        out += [word[use], pair[use], np.full(int(first[use].sum()), START)]
+    return np.concatenate(out)
 
-def _pairs(block: blocks.Block, known: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Vocabulary number of each word (0: unknown), the slot of it with the word before, and its text."""
-    words = block.words(blocks.LETTERS_DIGITS, lower=True)
-    at = np.minimum(np.searchsorted(known, words.key), max(len(known) - 1, 0))
-    number = np.where(known[at] == words.key, at + 1, 0) if len(known) else np.zeros(len(words.key), np.int64)
-    last = np.zeros_like(number)
-    last[1:] = number[:-1]
-    first = words.bounds[:-1][np.diff(words.bounds) > 0]
-    last[first] = len(known) + 1  # start of text
-    slot = blocks.mix(last.astype(np.uint64) << np.uint64(32) | number.astype(np.uint64)) >> np.uint64(64 - bits)
-    return number, slot.astype(np.int64), words.text
 
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    """The distinct keys in order; sorting is faster here than the hash table of ``np.unique``."""
+    keys = np.sort(keys)
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    return keys[new]
 
-def _own(text: np.ndarray, index: np.ndarray, size: int) -> np.ndarray:
-    """How often each entry's index occurs in its own text."""
-    _, at, n = np.unique(text * size + index, return_inverse=True, return_counts=True)
-    return n[at]
+
+def _pack(counts: np.ndarray) -> bytes:
+    """Counts by byte plane: most are small, so most planes are zeros and compress to nothing."""
+    return counts.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(raw: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
 
-def _model_counts(docs: DataFrame, known: np.ndarray, bits: int) -> np.ndarray:
-    """(2, words + pairs) counts of background and target over all documents."""
-    n_words = len(known) + 1
-    size = -(-(n_words + (1 << bits)) // PART) * PART
+def _chunk_counts(docs: DataFrame, bits: int) -> DataFrame:
+    """(bucket, chunk, keys, background, target): sorted distinct keys of each chunk and their counts, by leading bits."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, size), np.int32)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            target = batch.column("__target").to_numpy(zero_copy_only=False).astype(int)
-            for block in blocks.word_blocks(batch.column("__text")):
-                number, slot, text = _pairs(block, known, bits)
-                of = target[block.first + text]
-                for k in (0, 1):
-                    for index in (number[of == k], slot[of == k] + n_words):
-                        index, n = np.unique(index, return_counts=True)
-                        total[k, index] += n.astype(np.int32)
-        for k in (0, 1):
-            for part, row in enumerate(total[k].reshape(-1, PART)):
-                if row.any():
-                    yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part], pa.int32()), pa.array([row.tobytes()])], ["model", "part", "counts"])
-
-    def add(key: tuple, parts: pa.Table) -> pa.Table:
-        total = np.zeros(PART)
-        for raw in parts.column("counts"):
-            total += np.frombuffer(raw.as_buffer(), np.int32)
-        return pa.table({"model": [key[0]], "part": [key[1]], "total": [total.astype(np.float32).tobytes()]}, pa.schema(
-            [("model", pa.int32()), ("part", pa.int32()), ("total", pa.binary())]))
-
-    partial = docs.select("__text", "__target").mapInArrow(count, "model int, part int, counts binary")
-    out = np.zeros((2, size), np.float32)
-    for r in partial.groupBy("model", "part").applyInArrow(add, "model int, part int, total binary").toLocalIterator():
-        out[r.model, r.part * PART : (r.part + 1) * PART] = np.frombuffer(r.total, np.float32)
-    return out
+            chunks = batch.column("__chunk").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(chunks)) + 1), len(chunks)]
+            for lo, hi in zip(cuts[:-1], cuts[1:]):
+                if lo == hi:
+                    continue
+                terms = _terms(batch.column("__text").slice(lo, hi - lo))
+                target = batch.column("__target").slice(lo, hi - lo).to_numpy(zero_copy_only=False)
+                found = [np.unique(_keys(terms, of), return_counts=True) for of in (~target, target)]
+                keys = _distinct(np.concatenate([found[0][0], found[1][0]]))
+                counts = np.zeros((2, len(keys)), np.int64)
+                for k, (key, n) in enumerate(found):
+                    counts[k, np.searchsorted(keys, key)] = n
+                buckets, at = np.unique(keys >> np.uint64(64 - bits), return_index=True)
+                ends = [*at[1:], len(keys)]
+                cols = [[x[a:b] for a, b in zip(at, ends)] for x in (keys, *counts)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(buckets.astype(np.int64)), pa.array(np.full(len(buckets), chunks[lo])),
+                     pa.array([x.tobytes() for x in cols[0]], pa.binary()), *(pa.array([_pack(x) for x in c], pa.binary()) for c in cols[1:])],
+                    ["bucket", "chunk", "keys", "background", "target"])
+
+    return docs.select("__chunk", "__text", "__target").mapInArrow(run, "bucket long, chunk long, keys binary, background binary, target binary")
+
+
+def _corpus_counts(parts: DataFrame) -> DataFrame:
+    """(chunk, bucket, background, target): counts over all chunks of the keys that each chunk has in a bucket, by key.
+
+    One row of each bucket also has its number of distinct words and both models' number of words.
+    """
+    schema = pa.schema([("chunk", pa.int64()), ("bucket", pa.int64()), ("background", pa.binary()), ("target", pa.binary()),
+                        ("n_distinct", pa.int64()), ("n_background", pa.int64()), ("n_target", pa.int64())])
+
+    def add(key: tuple, rows: pa.Table) -> pa.Table:
+        asked = defaultdict(list)
+        for chunk, raw in zip(rows.column("chunk").to_pylist(), rows.column("keys").to_pylist()):
+            asked[chunk].append(np.frombuffer(raw, np.uint64))
+        everything = np.concatenate([np.frombuffer(raw.as_buffer(), np.uint64) for raw in rows.column("keys")])
+        keys, at = np.unique(everything, return_inverse=True)
+        total = []
+        for model in ("background", "target"):
+            n = np.concatenate([_unpack(raw) for raw in rows.column(model).to_pylist()])
+            total.append(np.bincount(at, n, len(keys)).astype(np.int64))
+        words = keys & np.uint64(1) == 1
+        out = []
+        for chunk, found in asked.items():  # a chunk read by two tasks has sent two lists
+            mine = np.searchsorted(keys, found[0] if len(found) == 1 else _distinct(np.concatenate(found)))
+            sums = [0, 0, 0] if out else [int(words.sum()), *(int(n[words].sum()) for n in total)]
+            out.append([chunk, key[0].as_py(), *(_pack(n[mine]) for n in total), *sums])
+        return pa.table([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema)
+
+    kinds = "chunk long, bucket long, background binary, target binary, n_distinct long, n_background long, n_target long"
+    return parts.groupBy("bucket").applyInArrow(add, kinds)
+
+
+def _own(text: np.ndarray, key: np.ndarray, size: int) -> np.ndarray:
+    """How often each entry's key number occurs in its own text."""
+    _, at, n = np.unique(text * size + key, return_inverse=True, return_counts=True)
+    return n[at]
 
 
 def cross_entropy_difference(
     docs: DataFrame, target: F.Column, text: str = "text", keep: list[str] | None = None,
-    vocabulary: int = 1 << 16, bits: int = 20, pair_weight: float = 0.6,
+    pair_weight: float = 0.6, unseen_weight: float = 0.04,
 ) -> DataFrame:
     """``keep`` with ``n_words``, ``target_loss``, ``background_loss`` and their ``difference`` per word, in nats.
 
     ``target`` marks the target's documents (NULL: no).  NULL texts and texts without
-    words have 0 words and NULL losses.
+    words have 0 words and NULL losses.  A word's probability is its share after the
+    word before, its share of all words, and the same small share for every distinct
+    word of the corpus, weighted ``pair_weight``, the rest, and ``unseen_weight``.  The
+    last part is equal in both models, so a word that no other text has favours neither,
+    whatever their sizes.
     """
     keep = keep or []
     source = docs.select(*keep, F.col(text).alias("__text"), F.coalesce(target, F.lit(False)).alias("__target"))
-    common = stored(_word_counts(source), "word-counts").orderBy(F.desc("n"), "word").limit(vocabulary)
-    known = np.sort(np.array([r.word for r in common.select("word").toLocalIterator()], np.int64).view(np.uint64))
-    counts = _model_counts(source, known, bits)
-    n_words = len(known) + 1
-    begun = docs.select(F.coalesce(target, F.lit(False)).alias("t")).groupBy("t").count().collect()
-    texts_begun = [next((r["count"] for r in begun if r.t == k), 0) for k in (False, True)]
-    totals = counts[:, :n_words].sum(axis=1, dtype=np.float64)
-    sent = source.sparkSession.sparkContext.broadcast((known, counts))
-    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields[:-2]]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts = sent.value
-        for batch in batches:
-            target = batch.column("__target").to_numpy(zero_copy_only=False).astype(int)
-            for block in blocks.word_blocks(batch.column("__text")):
-                number, slot, of = _pairs(block, known, bits)
-                n = np.bincount(of, minlength=block.n)
-                first = np.ones(len(of), bool)
-                first[1:] = of[1:] != of[:-1]
-                before = np.concatenate(([0], number[:-1])) if len(number) else number
-                # A text's own counts are taken out of the model that it helped to train.
-                own_word, own_before, own_pair = (_own(of, x, m) for x, m in ((number, n_words), (before, n_words), (slot, 1 << bits)))
-                mine = target[block.first + of]
-                loss = []
-                for k in (0, 1):
-                    own = mine == k
-                    context = np.where(first, texts_begun[k], counts[k][before] - own * own_before)
-                    pair = np.maximum(counts[k][n_words + slot] - own * own_pair, 0)
-                    pair = np.minimum(pair, context) / np.maximum(context, 1)
-                    total = totals[k] - own * n[of]
-                    p = pair_weight * pair + (1 - pair_weight) * (counts[k][number] - own * own_word + 1) / (total + n_words)
-                    loss.append(np.bincount(of, -np.log(p), block.n) / np.maximum(n, 1))
-                empty = n == 0
-                cols = [pa.array(n), *(pa.array(x, mask=empty) for x in (loss[1], loss[0], loss[1] - loss[0]))]
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.slice(block.first, block.n).columns[:-2], *cols], [*keep, "n_words", "target_loss", "background_loss", "difference"])
-
+    source = stored(_in_chunks(source), "chunks")
+    n_chunks = source.select("__chunk").distinct().count()
+    counts = stored(_corpus_counts(_chunk_counts(source, max(n_chunks, 1).bit_length() + 1)), "word-pair-counts")
+    sums = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("n_distinct", "n_background", "n_target"))).first()
+    n_distinct, totals = sums[0], sums[1:]
+    word_weight = 1 - pair_weight - unseen_weight
+
+    def score(key: tuple, docs: pa.Table, counts: pa.Table) -> pa.Table:
+        terms = _terms(docs.column("__text"))
+        target = docs.column("__target").to_numpy().astype(int)
+        keys = _distinct(_keys(terms))
+        counts = counts.sort_by("bucket")
+        known = [np.concatenate([np.zeros(0, np.int64), *map(_unpack, counts.column(k).to_pylist())]) for k in ("background", "target")]
+        is_word = keys & np.uint64(1) == 1
+        words, pairs = np.flatnonzero(is_word), np.flatnonzero(~is_word)
+        n, loss = np.zeros(len(docs), np.int64), np.zeros((2, len(docs)))
+        for word, pair, first, of in terms:
+            if not len(word):
+                continue
+            n += np.bincount(of, minlength=len(docs))
+            word, pair = np.searchsorted(keys[words], word), np.searchsorted(keys[pairs], pair)
+            # A text's own counts are taken out of the model that it helped to train.
+            own_word, own_pair = _own(of, word, len(words)), _own(of, pair, len(pairs))
+            mine = target[of]
+            for k in (0, 1):
+                own = mine == k
+                single = known[k][words[word]] - own * own_word
+                context = np.where(first, known[k][0] - own, np.roll(single, 1))
+                both = np.minimum(known[k][pairs[pair]] - own * own_pair, context)
+                total = totals[k] - own * n[of]
+                p = pair_weight * both / np.maximum(context, 1) + word_weight * single / np.maximum(total, 1) + unseen_weight / n_distinct
+                loss[k] += np.bincount(of, -np.log(p), len(docs))
+        loss /= np.maximum(n, 1)
+        made = [pa.array(n), *(pa.array(x, mask=n == 0) for x in (loss[1], loss[0], loss[1] - loss[0]))]
+        return pa.table([*(docs.column(c) for c in keep), *made], [*keep, "n_words", "target_loss", "background_loss", "difference"])
+
+    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields[: len(keep)]]
     made = ["n_words long", "target_loss double", "background_loss double", "difference double"]
-    return source.mapInArrow(run, ", ".join(kinds + made))
+    return source.groupBy("__chunk").cogroup(counts.groupBy("chunk")).applyInArrow(score, ", ".join(kinds + made))

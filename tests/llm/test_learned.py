@@ -1,8 +1,13 @@
 """Learned scores on held-out texts, and on odd ones."""
 
+import collections
+import math
 import os
+import random
 import zlib
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tessera.llm import cross_entropy, language, toxicity
@@ -50,3 +55,31 @@ def test_target_texts_score_lower_than_others(spark, odd_texts):
     assert max(scored[i] for i in unseen if i % 2) < min(scored[i] for i in unseen if not i % 2)
     odd = cross_entropy.cross_entropy_difference(odd_texts, F.lit(None).cast("boolean"), keep=["doc_id"]).collect()
     assert {r.doc_id for r in odd if r.difference is None} == {0, 1, 2, 9}
+
+
+def test_cross_entropy_equals_a_plain_count_of_all_words_and_pairs(spark):
+    draw = random.Random(6)  # most words are rare: about 80,000 distinct ones
+    texts = [[f"r{draw.randrange(200_000)}" if draw.random() < 0.7 else f"c{draw.randrange(50)}" for _ in range(500)] for _ in range(300)]
+    good = [i % 3 == 0 for i in range(300)]
+    words, pairs = ([collections.Counter(), collections.Counter()] for _ in range(2))
+    for w, g in zip(texts, good):
+        words[g].update(["", *w])
+        pairs[g].update(zip(["", *w], w))
+    distinct = len(set(words[0]) | set(words[1])) - 1
+    assert distinct > 1 << 16
+
+    def loss(w, model, own):
+        out, mine, both = 0, collections.Counter(["", *w] if own else []), collections.Counter(zip(["", *w], w) if own else [])
+        total = sum(words[model].values()) - words[model][""] - own * len(w)
+        for a, b in zip(["", *w], w):
+            context = words[model][a] - mine[a]
+            pair = min(pairs[model][a, b] - both[a, b], context)
+            out -= math.log(0.6 * pair / max(context, 1) + 0.36 * (words[model][b] - mine[b]) / total + 0.04 / distinct)
+        return out / len(w)
+
+    df = spark.createDataFrame([(i, " ".join(w), g) for i, (w, g) in enumerate(zip(texts, good))], "doc_id long, text string, good boolean")
+    rows = cross_entropy.cross_entropy_difference(df, F.col("good"), keep=["doc_id"]).collect()
+    assert len(rows) == 300
+    for r in rows:
+        w, g = texts[r.doc_id], good[r.doc_id]
+        assert (r.target_loss, r.background_loss) == pytest.approx((loss(w, 1, g), loss(w, 0, not g)))

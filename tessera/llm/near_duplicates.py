@@ -113,48 +113,51 @@ def _agreement(pairs: DataFrame, n_hashes: int, at_least: float) -> DataFrame:
     return pairs.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
-def _similar_pairs(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Exact: index pairs i < j with 100 * |intersection| >= percent * |union|."""
-    sizes = np.array([len(s) for s in sets])
+def _spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Index pairs that connect what all pairs with 100 * |intersection| >= percent * |union| connect.
+
+    One set at a time is compared with those that are not yet connected to it, through
+    lists of the sets that hold each key.  A similar set must hold one of its rarest keys,
+    so most sets without a partner are done after a few short lists.  The most typical set
+    comes first, and what is connected to it needs no turn of its own: every other set
+    still meets all.  Memory is in proportion to the keys, however many sets they form.
+    """
     if len(sets) == 2:
-        common = np.array([[0, len(np.intersect1d(*sets, assume_unique=True))], [0, 0]])
-    else:
-        keys, column, found = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        row = np.repeat(np.arange(len(sets)), sizes)
-        shared = found > 1  # others are in no intersection
-        rank = np.cumsum(shared) - 1
-        use = shared[column]
-        row, column = row[use], rank[column[use]]
-        common = np.zeros((len(sets), len(sets)), np.float32)
-        width = max(64, (16 << 20) // len(sets))  # 64 MB of the matrix at a time
-        order = np.argsort(column, kind="stable")
-        row, column = row[order], column[order]
-        for lo in range(0, int(shared.sum()), width):
-            a, b = np.searchsorted(column, (lo, lo + width))
-            inside = np.zeros((len(sets), min(width, int(shared.sum()) - lo)), np.float32)
-            inside[row[a:b], column[a:b] - lo] = 1
-            common += inside @ inside.T
-        common = common.astype(np.int64)
-    union = sizes[:, None] + sizes[None, :] - common
-    return np.nonzero(np.triu(100 * common >= percent * union, 1))
+        common = len(np.intersect1d(*sets, assume_unique=True))
+        return [(0, 1)] if 100 * common >= percent * (len(sets[0]) + len(sets[1]) - common) else []
+    sizes = np.array([len(s) for s in sets])
+    bounds = np.concatenate(([0], np.cumsum(sizes)))
+    _, number, found = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    holders = np.split(np.repeat(np.arange(len(sets)), sizes)[np.argsort(number, kind="stable")], np.cumsum(found)[:-1])
+    component = np.arange(len(sets))
+    out = []
+
+    def connect(i: int) -> None:
+        mine = number[bounds[i] : bounds[i + 1]]
+        mine = mine[np.argsort(found[mine], kind="stable")]
+        rare = sizes[i] + percent * sizes[i] // -100 + 1
+        open_ = (component != component[i]) & (100 * sizes >= percent * sizes[i]) & (percent * sizes <= 100 * sizes[i])
+        if not open_[np.concatenate([holders[k] for k in mine[:rare]])].any():
+            return
+        common = np.bincount(np.concatenate([holders[k] for k in mine]), minlength=len(sets))
+        near = np.flatnonzero(open_ & (100 * common >= percent * (sizes[i] + sizes - common)))
+        joined, at = np.unique(component[near], return_index=True)
+        out.extend((i, int(j)) for j in near[at])
+        component[np.isin(component, joined)] = component[i]
+
+    first = int(np.argmax(np.add.reduceat(found[number], bounds[:-1]) / sizes))
+    connect(first)
+    for i in range(len(sets)):
+        if component[i] != component[first]:
+            connect(i)
+    return out
 
 
 def _exact_links(members: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) within each ``cell`` of (cell, id, shingles); only a spanning set of links is returned."""
 
     def links(ids: list[int], sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
-        root = list(range(len(ids)))
-
-        def find(i: int) -> int:
-            while root[i] != i:
-                root[i] = root[root[i]]
-                i = root[i]
-            return i
-
-        for i, j in zip(*_similar_pairs(sets, percent)):
-            if (p := find(int(i))) != (q := find(int(j))):
-                root[max(p, q)] = min(p, q)
-                yield ids[i], ids[j]
+        return ((ids[i], ids[j]) for i, j in _spanning_links(sets, percent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, ids, sets, out = None, [], [], []

@@ -158,7 +158,7 @@ def js_distance(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
 
 def quality_by_divergence(
     docs: DataFrame, text: str = "text", lang: str = "lang", keep: list[str] | None = None,
-    max_char_distance: float = 0.2, max_word_distance: float = 0.5, min_chars: int = 400, min_words: int = 100,
+    max_char_distance: float = 0.2, max_word_distance: float = 0.9, min_chars: int = 400, min_words: int = 100,
     max_repeated: float = 0.5,
 ) -> DataFrame:
     """Judge every document against the language references of the same table.
@@ -166,14 +166,20 @@ def quality_by_divergence(
     Adds to ``keep`` the counts of ``text_features``, ``char_distance`` and
     ``word_distance`` (to the nearest language) and ``typical``: false when a
     histogram that is long enough to judge (``min_chars`` characters in words,
-    ``min_words`` words) is farther than its limit.  The references leave out texts
-    whose repeated words exceed the share ``max_repeated``.  A document's own
+    ``min_words`` words) is farther than its limit from every language.  For common
+    words the limit is the share ``max_word_distance`` of the distance that a text
+    without any of them has to the language.  A language that hardly uses the listed
+    words cannot be told by them: there, its character classes decide.  The references
+    leave out texts whose repeated words exceed the share ``max_repeated``.  A document's own
     language label is not trusted: the nearest reference counts.  Without any
     labelled language nothing can be judged: distances are 0 and all are typical.
     """
     keep = list(dict.fromkeys([*(keep or []), lang]))
     features = stored(text_features(docs, text, keep), "text-features")
     refs = list(language_references(features, lang, F.col("n_repeat_words") <= max_repeated * F.col("n_words")).values())
+    without = np.eye(len(WORDS) + 1)[-1:]  # the histogram of a text without common words
+    limits = np.array([max_word_distance * js_distance(without, words)[0] for _, words in refs])[:, None]
+    unlisted = np.array([words[-1] > 0.95 for _, words in refs])[:, None]
     names = [c for c in features.columns if c not in ("char_classes", "common_words")]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in features.schema.fields if f.name in names)
 
@@ -183,9 +189,11 @@ def quality_by_divergence(
             for i, column in enumerate(("char_classes", "common_words")):
                 rows = batch.column(column)
                 counts = rows.flatten().to_numpy().reshape(len(rows), -1) if len(rows) else np.zeros((0, 1))
-                far.append(np.min([js_distance(counts, r[i]) for r in refs], axis=0) if refs and len(rows) else np.zeros(len(rows)))
+                far.append(np.array([js_distance(counts, r[i]) for r in refs]) if refs and len(rows) else np.zeros((1, len(rows))))
+            unlike = ~np.where(unlisted, far[0] <= max_char_distance, far[1] <= limits).any(axis=0) if refs else np.zeros(len(batch), bool)
+            far = [f.min(axis=0) for f in far]
             n_chars, n_words = (batch.column(c).to_numpy() for c in ("word_chars", "n_words"))
-            odd = (n_chars >= min_chars) & (far[0] > max_char_distance) | (n_words >= min_words) & (far[1] > max_word_distance)
+            odd = (n_chars >= min_chars) & (far[0] > max_char_distance) | (n_words >= min_words) & unlike
             cols = [batch.column(c) for c in names] + [pa.array(far[0]), pa.array(far[1]), pa.array(~odd)]
             yield pa.RecordBatch.from_arrays(cols, [*names, "char_distance", "word_distance", "typical"])
 

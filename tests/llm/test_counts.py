@@ -36,6 +36,20 @@ def test_documents_unlike_their_language_are_not_typical(spark):
     assert quality.quality_by_divergence(df.limit(0), keep=["doc_id"]).count() == 0
 
 
+def test_varied_words_without_common_ones_are_not_typical(spark):
+    draw = random.Random(9)
+    common = "the of and to in is that it for was on are with as".split()
+
+    def text(share):  # made up for the test: ordinary letters and sentences, with or without common words
+        word = lambda: draw.choice(common) if draw.random() < share else "".join(draw.choice("aeinorst") for _ in range(7))
+        return " ".join(" ".join(word() for _ in range(12)).capitalize() + "." for _ in range(15))
+
+    rows = [(i, text(0.4), "en" if i < 20 else None) for i in range(30)] + [(i, text(0), None) for i in range(30, 35)]
+    rows += [(i, "".join(chr(draw.randrange(0x4E00, 0x9000)) if k % 5 else " " for k in range(900)), "zh") for i in range(40, 50)]
+    judged = quality.quality_by_divergence(spark.createDataFrame(rows, "doc_id long, text string, lang string"), keep=["doc_id"])
+    assert {r.doc_id for r in judged.where("not typical").collect()} == set(range(30, 35))
+
+
 def test_merge_counts_equal_the_tokenizer(spark, odd_texts, tokenizer_dir):
     import sentencepiece
 

@@ -25,17 +25,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= 0.35)).select(docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``__row``, unique also where ``doc_id`` is repeated or NULL; written once, so that it stays the same."""
+    return stored(docs.withColumn("__row", F.monotonically_increasing_id()), "row-keys")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of documents linked by sharing 80 % of their five-word shingles, keep the one with the smallest id."""
-    copies = near_duplicates.near_duplicates(docs).where("id <> component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of documents linked by sharing 80 % of their five-word shingles, keep one: the smallest id, or a NULL one if all are."""
+    rows = with_row_key(docs)
+    groups = near_duplicates.near_duplicates(rows, "__row").select(F.col("id").alias("__row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")
+    first = groups.join(rows.select("__row", "doc_id"), "__row").groupBy("component_id").agg(F.min(order)["__row"].alias("__row"))
+    return rows.join(first, "__row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    rows = with_row_key(docs)
     benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    leaks = decontamination.contamination(docs, benchmark).where("n_hit > 0").select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    leaks = decontamination.contamination(rows, benchmark, doc_id="__row").where("n_hit > 0").select(F.col("doc_id").alias("__row"))
+    return rows.join(leaks, "__row", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import cross_entropy, decontamination, language, near_duplicates, packing, quality, secrets, token_counts, toxicity
+from tessera.llm import (
+    clustering, cross_entropy, decontamination, filter_audit, language, near_duplicates, packing, quality, secrets, simhash, token_counts, toxicity)
 from tessera.session import let_workers_import, scratch_path
 from tessera.sources.tables import table_path
 
@@ -97,3 +98,20 @@ def cross_entropy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read(spark, tables_dir, "labels").groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
     docs = read(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id", "left")
     return cross_entropy.cross_entropy_difference(docs, F.col("good"), keep=["doc_id"])
+
+
+def centroid_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every usable embedding, by ten exact rounds over eight centroids."""
+    found = clustering.with_inertia(clustering.k_means(read(spark, tables_dir, "embeddings")))
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def filter_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters keep and remove per source, in every order of applying them."""
+    return filter_audit.filter_audit(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
+
+
+def simhash_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document, and the smallest id among those reached through fingerprints three bits apart."""
+    found = simhash.simhash_groups(read(spark, tables_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

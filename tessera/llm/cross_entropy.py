@@ -1,21 +1,25 @@
 """Cross-entropy difference: how much better a target model predicts a text than a background model.
 
-Both models are interpolated word-pair models, counted over all documents: the
-target's over the chosen ones, the background's over the others.  A document's score
-is the mean over its words of the target's loss less the background's; low scores
-resemble the target.
+Both models are interpolated word-pair models over one vocabulary: the target's is
+counted over the chosen documents, the background's over the others or over a choice of
+its own.  A document's score is the mean over its words of the target's loss less the
+background's; low scores resemble the target.
 
 Every distinct word and word pair has a count of its own, under a 64-bit key, so the
 models grow with the corpus and no machine holds a whole one.  Documents are taken in
-chunks of a few megabytes.  Each chunk sends its distinct keys to the buckets of the
-key space, which add up the counts of all chunks and send back those that were asked
-for.  A key occurs once per chunk however common it is, so no bucket is hot.
+chunks of 32 MB.  Each chunk sends its distinct keys to the buckets of the key space,
+which add up the counts of all chunks and send back those that were asked for.  A key
+occurs once per chunk however common it is, so no bucket is hot.  There is a bucket for
+every 16 MB of text.  A chunk sends at most one row to each and none without keys, so
+there are never more rows than distinct keys in the chunks.
+
+A task holds the distinct keys of one chunk and the words of one block of about 1 MB.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,54 +30,66 @@ from pyspark.sql import functions as F
 from tessera.llm import blocks
 from tessera.llm.storage import stored
 
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 32 << 20
+BUCKET_BYTES = 16 << 20  # of text for each bucket of keys
+BLOCK_BYTES = 1 << 20
 START = np.uint64(0)  # stands before the first word of a text; words have odd keys, all others even ones
+MODELS = ("background", "target")
 
 
 def _in_chunks(docs: DataFrame) -> DataFrame:
-    """Add ``__chunk``, the number of a run of documents with up to CHUNK_BYTES of text."""
+    """Add ``__chunk``, the number of a run of documents with up to CHUNK_BYTES of text, and ``__bytes`` of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = TaskContext.get().partitionId() << 32
+        chunk, size = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            for block in blocks.word_blocks(batch.column("__text"), CHUNK_BYTES):
+            for block in blocks.word_blocks(batch.column("__text"), BLOCK_BYTES):
+                if size and size + len(block.data) > CHUNK_BYTES:
+                    chunk, size = chunk + 1, 0
+                size += len(block.data)
                 part = batch.slice(block.first, block.n)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.full(block.n, chunk))], [*part.schema.names, "__chunk"])
-                chunk += 1
+                made = [pa.array(np.full(block.n, chunk)), pa.array(np.diff(block.offsets))]
+                yield pa.RecordBatch.from_arrays([*part.columns, *made], [*part.schema.names, "__chunk", "__bytes"])
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return docs.mapInArrow(run, kinds + ", __chunk long")
+    return docs.mapInArrow(run, kinds + ", __chunk long, __bytes long")
+
+
+@dataclass
+class _Terms:
+    """Words and word pairs of a block of texts: one entry per word."""
 
+    word: np.ndarray
+    pair: np.ndarray  # with the word before
+    first: np.ndarray  # whether it is its text's first
+    text: np.ndarray
 
-def _terms(texts: pa.Array | pa.ChunkedArray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per block of texts: key of each word, key of it with the word before, whether it is its text's first, and the text."""
-    out = []
-    for block in blocks.word_blocks(texts):
-        words = block.words(blocks.LETTERS_DIGITS, lower=True)
-        word = words.key | np.uint64(1)
-        first = np.zeros(len(word), bool)
-        first[words.bounds[:-1][np.diff(words.bounds) > 0]] = True
-        before = np.where(first, START, np.roll(word, 1))
-        pair = blocks.mix(before * np.uint64(0x9E3779B97F4A7C15) + word) & ~np.uint64(1)
-        out.append((word, pair, first, words.text + block.first))
-    return out
+    @classmethod
+    def of(cls, texts: pa.Array | pa.ChunkedArray) -> Iterator[_Terms]:
+        for block in blocks.word_blocks(texts, BLOCK_BYTES):
+            words = block.words(blocks.LETTERS_DIGITS, lower=True)
+            word = words.key | np.uint64(1)
+            first = np.zeros(len(word), bool)
+            first[words.bounds[:-1][np.diff(words.bounds) > 0]] = True
+            before = np.where(first, START, np.roll(word, 1))
+            pair = blocks.mix(before * np.uint64(0x9E3779B97F4A7C15) + word) & ~np.uint64(1)
+            yield cls(word, pair, first, words.text + block.first)
 
+    def keys(self, use: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Every occurrence of a word, a pair or a start among the chosen entries, in order."""
+        return np.sort(np.concatenate([self.word[use], self.pair[use], np.full(int(self.first[use].sum()), START)]))
 
-def _keys(terms: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]], of: np.ndarray | None = None) -> np.ndarray:
-    """Every occurrence of a word, a pair or a start, in the texts marked by ``of``."""
-    out = [np.zeros(0, np.uint64)]
-    for word, pair, first, text in terms:
-        use = slice(None) if of is None else of[text]
-        out += [word[use], pair[use], np.full(int(first[use].sum()), START)]
-    return np.concatenate(out)
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of sorted keys, and how often each occurs."""
+    at = np.flatnonzero(np.concatenate((np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1])))
+    return keys[at], np.diff(at, append=len(keys))
 
-def _distinct(keys: np.ndarray) -> np.ndarray:
-    """The distinct keys in order; sorting is faster here than the hash table of ``np.unique``."""
-    keys = np.sort(keys)
-    new = np.ones(len(keys), bool)
-    new[1:] = keys[1:] != keys[:-1]
-    return keys[new]
+
+def _all_keys(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Distinct keys of all the texts, in order."""
+    found = [_distinct(terms.keys())[0] for terms in _Terms.of(texts)]
+    return _distinct(np.sort(np.concatenate([np.zeros(0, np.uint64), *found])))[0]
 
 
 def _pack(counts: np.ndarray) -> bytes:
@@ -88,29 +104,22 @@ def _unpack(raw: bytes) -> np.ndarray:
 def _chunk_counts(docs: DataFrame, bits: int) -> DataFrame:
     """(bucket, chunk, keys, background, target): sorted distinct keys of each chunk and their counts, by leading bits."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chunks = batch.column("__chunk").to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(chunks)) + 1), len(chunks)]
-            for lo, hi in zip(cuts[:-1], cuts[1:]):
-                if lo == hi:
-                    continue
-                terms = _terms(batch.column("__text").slice(lo, hi - lo))
-                target = batch.column("__target").slice(lo, hi - lo).to_numpy(zero_copy_only=False)
-                found = [np.unique(_keys(terms, of), return_counts=True) for of in (~target, target)]
-                keys = _distinct(np.concatenate([found[0][0], found[1][0]]))
-                counts = np.zeros((2, len(keys)), np.int64)
-                for k, (key, n) in enumerate(found):
-                    counts[k, np.searchsorted(keys, key)] = n
-                buckets, at = np.unique(keys >> np.uint64(64 - bits), return_index=True)
-                ends = [*at[1:], len(keys)]
-                cols = [[x[a:b] for a, b in zip(at, ends)] for x in (keys, *counts)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(buckets.astype(np.int64)), pa.array(np.full(len(buckets), chunks[lo])),
-                     pa.array([x.tobytes() for x in cols[0]], pa.binary()), *(pa.array([_pack(x) for x in c], pa.binary()) for c in cols[1:])],
-                    ["bucket", "chunk", "keys", "background", "target"])
-
-    return docs.select("__chunk", "__text", "__target").mapInArrow(run, "bucket long, chunk long, keys binary, background binary, target binary")
+    def count(key: tuple, docs: pa.Table) -> pa.Table:
+        model = docs.column("__model").to_numpy()
+        found = []
+        for terms in _Terms.of(docs.column("__text")):
+            found.append([_distinct(terms.keys())[0], *(_distinct(terms.keys(model[terms.text] == m)) for m in (0, 1))])
+        keys = _distinct(np.sort(np.concatenate([np.zeros(0, np.uint64), *(f[0] for f in found)])))[0]
+        counts = np.zeros((2, len(keys)), np.int64)
+        for _, *models in found:
+            for total, (mine, n) in zip(counts, models):
+                total[np.searchsorted(keys, mine)] += n
+        buckets, at = np.unique(keys >> np.uint64(64 - bits), return_index=True)
+        ends = [*at[1:], len(keys)]
+        packed = [pa.array([pack(x[a:b]) for a, b in zip(at, ends)], pa.binary()) for x, pack in ((keys, np.ndarray.tobytes), *((n, _pack) for n in counts))]
+        return pa.table([pa.array(buckets.astype(np.int64)), pa.array(np.full(len(buckets), key[0].as_py())), *packed], ["bucket", "chunk", "keys", *MODELS])
+
+    return docs.select("__chunk", "__text", "__model").groupBy("__chunk").applyInArrow(count, "bucket long, chunk long, keys binary, background binary, target binary")
 
 
 def _corpus_counts(parts: DataFrame) -> DataFrame:
@@ -118,88 +127,86 @@ def _corpus_counts(parts: DataFrame) -> DataFrame:
 
     One row of each bucket also has its number of distinct words and both models' number of words.
     """
-    schema = pa.schema([("chunk", pa.int64()), ("bucket", pa.int64()), ("background", pa.binary()), ("target", pa.binary()),
-                        ("n_distinct", pa.int64()), ("n_background", pa.int64()), ("n_target", pa.int64())])
+    kinds = "chunk long, bucket long, background binary, target binary, n_distinct long, n_background long, n_target long"
 
     def add(key: tuple, rows: pa.Table) -> pa.Table:
-        asked = defaultdict(list)
-        for chunk, raw in zip(rows.column("chunk").to_pylist(), rows.column("keys").to_pylist()):
-            asked[chunk].append(np.frombuffer(raw, np.uint64))
-        everything = np.concatenate([np.frombuffer(raw.as_buffer(), np.uint64) for raw in rows.column("keys")])
-        keys, at = np.unique(everything, return_inverse=True)
-        total = []
-        for model in ("background", "target"):
-            n = np.concatenate([_unpack(raw) for raw in rows.column(model).to_pylist()])
-            total.append(np.bincount(at, n, len(keys)).astype(np.int64))
+        asked = [np.frombuffer(raw.as_buffer(), np.uint64) for raw in rows.column("keys")]
+        keys = _distinct(np.sort(np.concatenate(asked)))[0]
+        at = [np.searchsorted(keys, mine) for mine in asked]
+        total = np.zeros((2, len(keys)), np.int64)
+        for model, sums in zip(MODELS, total):
+            for mine, raw in zip(at, rows.column(model)):
+                sums[mine] += _unpack(raw.as_buffer())
         words = keys & np.uint64(1) == 1
-        out = []
-        for chunk, found in asked.items():  # a chunk read by two tasks has sent two lists
-            mine = np.searchsorted(keys, found[0] if len(found) == 1 else _distinct(np.concatenate(found)))
-            sums = [0, 0, 0] if out else [int(words.sum()), *(int(n[words].sum()) for n in total)]
-            out.append([chunk, key[0].as_py(), *(_pack(n[mine]) for n in total), *sums])
-        return pa.table([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema)
+        sums = np.zeros((len(asked), 3), np.int64)
+        sums[0] = [words.sum(), *total[:, words].sum(axis=1)]
+        packed = [pa.array([_pack(n[mine]) for mine in at], pa.binary()) for n in total]
+        return pa.table([rows.column("chunk"), rows.column("bucket"), *packed, *map(pa.array, sums.T)],
+                        ["chunk", "bucket", *MODELS, "n_distinct", "n_background", "n_target"])
 
-    kinds = "chunk long, bucket long, background binary, target binary, n_distinct long, n_background long, n_target long"
     return parts.groupBy("bucket").applyInArrow(add, kinds)
 
 
 def _own(text: np.ndarray, key: np.ndarray, size: int) -> np.ndarray:
     """How often each entry's key number occurs in its own text."""
-    _, at, n = np.unique(text * size + key, return_inverse=True, return_counts=True)
-    return n[at]
+    entry = text * size + key
+    keys, n = _distinct(np.sort(entry))
+    return n[np.searchsorted(keys, entry)]
 
 
 def cross_entropy_difference(
-    docs: DataFrame, target: F.Column, text: str = "text", keep: list[str] | None = None,
+    docs: DataFrame, target: F.Column, background: F.Column | None = None, text: str = "text", keep: list[str] | None = None,
     pair_weight: float = 0.6, unseen_weight: float = 0.04,
 ) -> DataFrame:
     """``keep`` with ``n_words``, ``target_loss``, ``background_loss`` and their ``difference`` per word, in nats.
 
-    ``target`` marks the target's documents (NULL: no).  NULL texts and texts without
-    words have 0 words and NULL losses.  A word's probability is its share after the
-    word before, its share of all words, and the same small share for every distinct
-    word of the corpus, weighted ``pair_weight``, the rest, and ``unseen_weight``.  The
-    last part is equal in both models, so a word that no other text has favours neither,
-    whatever their sizes.
+    ``target`` marks the target's documents (NULL: no), ``background`` the background's
+    (default: all others); every document is scored.  NULL texts and texts without words
+    have 0 words and NULL losses.  A word's probability is its share after the word
+    before, its share of all words, and the same small share for every distinct word of
+    the corpus, weighted ``pair_weight``, the rest, and ``unseen_weight``.  The last part
+    is equal in both models, so a word that no other text has favours neither, whatever
+    their sizes.  ``keep`` may not name a column of the result.
     """
     keep = keep or []
-    source = docs.select(*keep, F.col(text).alias("__text"), F.coalesce(target, F.lit(False)).alias("__target"))
-    source = stored(_in_chunks(source), "chunks")
-    n_chunks = source.select("__chunk").distinct().count()
-    counts = stored(_corpus_counts(_chunk_counts(source, max(n_chunks, 1).bit_length() + 1)), "word-pair-counts")
+    made = ["n_words", "target_loss", "background_loss", "difference"]
+    if clash := set(keep) & set(made):
+        raise ValueError(f"rename {sorted(clash)} first: the result has columns of that name")
+    others = F.lit(True) if background is None else background
+    model = F.when(target, 1).when(others, 0).otherwise(-1)
+    source = stored(_in_chunks(docs.select(*keep, F.col(text).alias("__text"), model.alias("__model"))), "chunks")
+    n_bytes = source.agg(F.coalesce(F.sum("__bytes"), F.lit(0))).first()[0]
+    counts = stored(_corpus_counts(_chunk_counts(source, (n_bytes // BUCKET_BYTES).bit_length() + 1)), "word-pair-counts")
     sums = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("n_distinct", "n_background", "n_target"))).first()
     n_distinct, totals = sums[0], sums[1:]
     word_weight = 1 - pair_weight - unseen_weight
 
     def score(key: tuple, docs: pa.Table, counts: pa.Table) -> pa.Table:
-        terms = _terms(docs.column("__text"))
-        target = docs.column("__target").to_numpy().astype(int)
-        keys = _distinct(_keys(terms))
+        texts, model = docs.column("__text"), docs.column("__model").to_numpy()
+        keys = _all_keys(texts)
         counts = counts.sort_by("bucket")
-        known = [np.concatenate([np.zeros(0, np.int64), *map(_unpack, counts.column(k).to_pylist())]) for k in ("background", "target")]
-        is_word = keys & np.uint64(1) == 1
-        words, pairs = np.flatnonzero(is_word), np.flatnonzero(~is_word)
+        known = [np.concatenate([np.zeros(0, np.int64), *(_unpack(raw.as_buffer()) for raw in counts.column(m))]) for m in MODELS]
         n, loss = np.zeros(len(docs), np.int64), np.zeros((2, len(docs)))
-        for word, pair, first, of in terms:
-            if not len(word):
+        for terms in _Terms.of(texts):
+            if not len(terms.word):
                 continue
+            of, first = terms.text, terms.first
             n += np.bincount(of, minlength=len(docs))
-            word, pair = np.searchsorted(keys[words], word), np.searchsorted(keys[pairs], pair)
+            word, pair = np.searchsorted(keys, terms.word), np.searchsorted(keys, terms.pair)
             # A text's own counts are taken out of the model that it helped to train.
-            own_word, own_pair = _own(of, word, len(words)), _own(of, pair, len(pairs))
-            mine = target[of]
-            for k in (0, 1):
-                own = mine == k
-                single = known[k][words[word]] - own * own_word
-                context = np.where(first, known[k][0] - own, np.roll(single, 1))
-                both = np.minimum(known[k][pairs[pair]] - own * own_pair, context)
-                total = totals[k] - own * n[of]
+            own_word, own_pair = _own(of, word, len(keys)), _own(of, pair, len(keys))
+            for m in (0, 1):
+                own = model[of] == m
+                single = known[m][word] - own * own_word
+                context = np.where(first, known[m][0] - own, np.roll(single, 1))
+                both = np.minimum(known[m][pair] - own * own_pair, context)
+                total = totals[m] - own * n[of]
                 p = pair_weight * both / np.maximum(context, 1) + word_weight * single / np.maximum(total, 1) + unseen_weight / n_distinct
-                loss[k] += np.bincount(of, -np.log(p), len(docs))
+                loss[m] += np.bincount(of, -np.log(p), len(docs))
         loss /= np.maximum(n, 1)
-        made = [pa.array(n), *(pa.array(x, mask=n == 0) for x in (loss[1], loss[0], loss[1] - loss[0]))]
-        return pa.table([*(docs.column(c) for c in keep), *made], [*keep, "n_words", "target_loss", "background_loss", "difference"])
+        found = [pa.array(n), *(pa.array(x, mask=n == 0) for x in (loss[1], loss[0], loss[1] - loss[0]))]
+        return pa.table([*(docs.column(c) for c in keep), *found], [*keep, *made])
 
     kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields[: len(keep)]]
-    made = ["n_words long", "target_loss double", "background_loss double", "difference double"]
-    return source.groupBy("__chunk").cogroup(counts.groupBy("chunk")).applyInArrow(score, ", ".join(kinds + made))
+    kinds += ["n_words long", *(f"{c} double" for c in made[1:])]
+    return source.groupBy("__chunk").cogroup(counts.groupBy("chunk")).applyInArrow(score, ", ".join(kinds))

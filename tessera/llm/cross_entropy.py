@@ -1,8 +1,7 @@
 """Cross-entropy difference: how much better a target model predicts a text than a background model.
 
 Both models are interpolated word-pair models over one vocabulary: the target's is
-counted over the chosen documents, the background's over the others or over a choice of
-its own.  A document's score is the mean over its words of the target's loss less the
+counted over one choice of documents, the background's over another.  A document's score is the mean over its words of the target's loss less the
 background's; low scores resemble the target.
 
 Every distinct word and word pair has a count of its own, under a 64-bit key, so the
@@ -23,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,21 +38,42 @@ MODELS = ("background", "target")
 
 
 def _in_chunks(docs: DataFrame) -> DataFrame:
-    """Add ``__chunk``, the number of a run of documents with up to CHUNK_BYTES of text, and ``__bytes`` of each text."""
+    """Add ``__chunk``, the number of a run of documents with up to CHUNK_BYTES of text, each one's number in it, and its bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, size = TaskContext.get().partitionId() << 32, 0
+        chunk, size, row = TaskContext.get().partitionId() << 32, 0, 0
         for batch in batches:
             for block in blocks.word_blocks(batch.column("__text"), BLOCK_BYTES):
-                if size and size + len(block.data) > CHUNK_BYTES:
-                    chunk, size = chunk + 1, 0
-                size += len(block.data)
+                more = len(block.data) + 64 * block.n  # so that a chunk of empty texts ends, too
+                if size and size + more > CHUNK_BYTES:
+                    chunk, size, row = chunk + 1, 0, 0
                 part = batch.slice(block.first, block.n)
-                made = [pa.array(np.full(block.n, chunk)), pa.array(np.diff(block.offsets))]
-                yield pa.RecordBatch.from_arrays([*part.columns, *made], [*part.schema.names, "__chunk", "__bytes"])
+                made = [pa.array(np.full(block.n, chunk)), pa.array(np.arange(row, row + block.n)), pa.array(np.diff(block.offsets))]
+                size, row = size + more, row + block.n
+                yield pa.RecordBatch.from_arrays([*part.columns, *made], [*part.schema.names, "__chunk", "__row", "__bytes"])
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return docs.mapInArrow(run, kinds + ", __chunk long, __bytes long")
+    return docs.mapInArrow(run, kinds + ", __chunk long, __row long, __bytes long")
+
+
+def _members(source: DataFrame, marks: DataFrame) -> DataFrame:
+    """(chunk, background_rows, target_rows): which documents of a chunk train which model.
+
+    Only ids are joined, so no text is moved for it.
+    """
+    marked = source.select("__chunk", "__row", "__id").join(marks, "__id")
+    rows = lambda which: F.collect_list(F.when(which, F.col("__row")))
+    return marked.groupBy(F.col("__chunk").alias("chunk")).agg(rows(~F.col("__target")).alias("background_rows"), rows(F.col("__target")).alias("target_rows"))
+
+
+def _models(docs: pa.Table, members: pa.Table) -> np.ndarray:
+    """Index in MODELS of the model that each document trains, or -1."""
+    number = docs.column("__row").to_numpy()
+    model = np.full(number.max(initial=-1) + 1, -1)
+    for m, name in enumerate(MODELS):
+        for rows in members.column(f"{name}_rows").drop_null():
+            model[rows.values.to_numpy()] = m
+    return model[number]
 
 
 @dataclass
@@ -92,6 +113,15 @@ def _all_keys(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return _distinct(np.sort(np.concatenate([np.zeros(0, np.uint64), *found])))[0]
 
 
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as steps from one to the next, by byte plane: the upper planes of steps are nearly all zeros."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack_keys(raw: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(raw).view(np.uint64), dtype=np.uint64)
+
+
 def _pack(counts: np.ndarray) -> bytes:
     """Counts by byte plane: most are small, so most planes are zeros and compress to nothing."""
     return counts.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
@@ -101,11 +131,11 @@ def _unpack(raw: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
 
-def _chunk_counts(docs: DataFrame, bits: int) -> DataFrame:
+def _chunk_counts(source: DataFrame, members: DataFrame, bits: int) -> DataFrame:
     """(bucket, chunk, keys, background, target): sorted distinct keys of each chunk and their counts, by leading bits."""
 
-    def count(key: tuple, docs: pa.Table) -> pa.Table:
-        model = docs.column("__model").to_numpy()
+    def count(key: tuple, docs: pa.Table, members: pa.Table) -> pa.Table:
+        model = _models(docs, members)
         found = []
         for terms in _Terms.of(docs.column("__text")):
             found.append([_distinct(terms.keys())[0], *(_distinct(terms.keys(model[terms.text] == m)) for m in (0, 1))])
@@ -116,10 +146,11 @@ def _chunk_counts(docs: DataFrame, bits: int) -> DataFrame:
                 total[np.searchsorted(keys, mine)] += n
         buckets, at = np.unique(keys >> np.uint64(64 - bits), return_index=True)
         ends = [*at[1:], len(keys)]
-        packed = [pa.array([pack(x[a:b]) for a, b in zip(at, ends)], pa.binary()) for x, pack in ((keys, np.ndarray.tobytes), *((n, _pack) for n in counts))]
+        packed = [pa.array([pack(x[a:b]) for a, b in zip(at, ends)], pa.binary()) for x, pack in ((keys, _pack_keys), *((n, _pack) for n in counts))]
         return pa.table([pa.array(buckets.astype(np.int64)), pa.array(np.full(len(buckets), key[0].as_py())), *packed], ["bucket", "chunk", "keys", *MODELS])
 
-    return docs.select("__chunk", "__text", "__model").groupBy("__chunk").applyInArrow(count, "bucket long, chunk long, keys binary, background binary, target binary")
+    docs = source.select("__chunk", "__row", "__text").groupBy("__chunk")
+    return docs.cogroup(members.groupBy("chunk")).applyInArrow(count, "bucket long, chunk long, keys binary, background binary, target binary")
 
 
 def _corpus_counts(parts: DataFrame) -> DataFrame:
@@ -130,7 +161,7 @@ def _corpus_counts(parts: DataFrame) -> DataFrame:
     kinds = "chunk long, bucket long, background binary, target binary, n_distinct long, n_background long, n_target long"
 
     def add(key: tuple, rows: pa.Table) -> pa.Table:
-        asked = [np.frombuffer(raw.as_buffer(), np.uint64) for raw in rows.column("keys")]
+        asked = [_unpack_keys(raw.as_buffer()) for raw in rows.column("keys")]
         keys = _distinct(np.sort(np.concatenate(asked)))[0]
         at = [np.searchsorted(keys, mine) for mine in asked]
         total = np.zeros((2, len(keys)), np.int64)
@@ -155,13 +186,14 @@ def _own(text: np.ndarray, key: np.ndarray, size: int) -> np.ndarray:
 
 
 def cross_entropy_difference(
-    docs: DataFrame, target: F.Column, background: F.Column | None = None, text: str = "text", keep: list[str] | None = None,
+    docs: DataFrame, marks: DataFrame, id_col: str = "doc_id", text: str = "text", keep: list[str] | None = None,
     pair_weight: float = 0.6, unseen_weight: float = 0.04,
 ) -> DataFrame:
     """``keep`` with ``n_words``, ``target_loss``, ``background_loss`` and their ``difference`` per word, in nats.
 
-    ``target`` marks the target's documents (NULL: no), ``background`` the background's
-    (default: all others); every document is scored.  NULL texts and texts without words
+    ``marks`` has an id and a boolean, true for documents of the target and false for those
+    of the background; if an id is marked both ways, true wins.  Documents without a mark
+    train neither model, and every document is scored.  NULL texts and texts without words
     have 0 words and NULL losses.  A word's probability is its share after the word
     before, its share of all words, and the same small share for every distinct word of
     the corpus, weighted ``pair_weight``, the rest, and ``unseen_weight``.  The last part
@@ -172,19 +204,19 @@ def cross_entropy_difference(
     made = ["n_words", "target_loss", "background_loss", "difference"]
     if clash := set(keep) & set(made):
         raise ValueError(f"rename {sorted(clash)} first: the result has columns of that name")
-    others = F.lit(True) if background is None else background
-    model = F.when(target, 1).when(others, 0).otherwise(-1)
-    source = stored(_in_chunks(docs.select(*keep, F.col(text).alias("__text"), model.alias("__model"))), "chunks")
+    source = stored(_in_chunks(docs.select(*keep, F.col(id_col).alias("__id"), F.col(text).alias("__text"))), "chunks")
+    marks = marks.toDF("__id", "__target").where("__target is not null").groupBy("__id").agg(F.max("__target").alias("__target"))
+    members = stored(_members(source, marks), "model-members")
     n_bytes = source.agg(F.coalesce(F.sum("__bytes"), F.lit(0))).first()[0]
-    counts = stored(_corpus_counts(_chunk_counts(source, (n_bytes // BUCKET_BYTES).bit_length() + 1)), "word-pair-counts")
+    counts = stored(_corpus_counts(_chunk_counts(source, members, (n_bytes // BUCKET_BYTES).bit_length() + 1)), "word-pair-counts")
     sums = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("n_distinct", "n_background", "n_target"))).first()
     n_distinct, totals = sums[0], sums[1:]
     word_weight = 1 - pair_weight - unseen_weight
 
     def score(key: tuple, docs: pa.Table, counts: pa.Table) -> pa.Table:
-        texts, model = docs.column("__text"), docs.column("__model").to_numpy()
+        texts, model = docs.column("__text"), _models(docs, counts)
         keys = _all_keys(texts)
-        counts = counts.sort_by("bucket")
+        counts = counts.filter(pc.is_valid(counts.column("bucket"))).sort_by("bucket")
         known = [np.concatenate([np.zeros(0, np.int64), *(_unpack(raw.as_buffer()) for raw in counts.column(m))]) for m in MODELS]
         n, loss = np.zeros(len(docs), np.int64), np.zeros((2, len(docs)))
         for terms in _Terms.of(texts):
@@ -209,4 +241,6 @@ def cross_entropy_difference(
 
     kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields[: len(keep)]]
     kinds += ["n_words long", *(f"{c} double" for c in made[1:])]
-    return source.groupBy("__chunk").cogroup(counts.groupBy("chunk")).applyInArrow(score, ", ".join(kinds))
+    known = counts.select("chunk", "bucket", *MODELS).unionByName(members, allowMissingColumns=True)
+    docs = source.select(*keep, "__text", "__chunk", "__row").groupBy("__chunk")
+    return docs.cogroup(known.groupBy("chunk")).applyInArrow(score, ", ".join(kinds))

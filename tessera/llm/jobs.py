@@ -96,8 +96,7 @@ def secrets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cross_entropy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much every document reads like those labelled as good, against those labelled as bad."""
     labels = read(spark, tables_dir, "labels").groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
-    docs = read(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id", "left")
-    return cross_entropy.cross_entropy_difference(docs, F.col("good"), ~F.col("good"), keep=["doc_id"])
+    return cross_entropy.cross_entropy_difference(read(spark, tables_dir, "documents"), labels, keep=["doc_id"])
 
 
 def centroid_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,22 +50,25 @@ def test_target_texts_score_lower_than_others(spark, odd_texts):
     text = lambda w, i: " ".join(f"{w}{(i * k) % 13}" for k in range(60))
     rows = [(i, text("a" if i % 2 else "b", i), i % 2 == 1 and i < 60) for i in range(80)]
     df = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
-    scored = {r.doc_id: r.difference for r in cross_entropy.cross_entropy_difference(df, F.col("good"), keep=["doc_id"]).collect()}
+    scored = {r.doc_id: r.difference for r in cross_entropy.cross_entropy_difference(df, df.select("doc_id", "good"), keep=["doc_id"]).collect()}
     unseen = [i for i in range(60, 80)]
     assert max(scored[i] for i in unseen if i % 2) < min(scored[i] for i in unseen if not i % 2)
-    odd = cross_entropy.cross_entropy_difference(odd_texts, F.lit(None).cast("boolean"), keep=["doc_id"]).collect()
+    odd = cross_entropy.cross_entropy_difference(odd_texts, df.select("doc_id", "good").limit(0), keep=["doc_id"]).collect()
     assert {r.doc_id for r in odd if r.difference is None} == {0, 1, 2, 9}
 
 
 def test_cross_entropy_equals_a_plain_count_of_all_words_and_pairs(spark):
     draw = random.Random(6)  # most words are rare: about 80,000 distinct ones
     texts = [[f"r{draw.randrange(200_000)}" if draw.random() < 0.7 else f"c{draw.randrange(50)}" for _ in range(500)] for _ in range(300)]
-    good = [i % 3 == 0 for i in range(300)]
+    good = [i % 3 == 0 if i < 290 else None for i in range(300)]  # the last ones train neither model
     words, pairs = ([collections.Counter(), collections.Counter()] for _ in range(2))
+    seen = set().union(*texts)
     for w, g in zip(texts, good):
+        if g is None:
+            continue
         words[g].update(["", *w])
         pairs[g].update(zip(["", *w], w))
-    distinct = len(set(words[0]) | set(words[1])) - 1
+    distinct = len(seen)
     assert distinct > 1 << 16
 
     def loss(w, model, own):
@@ -78,8 +81,8 @@ def test_cross_entropy_equals_a_plain_count_of_all_words_and_pairs(spark):
         return out / len(w)
 
     df = spark.createDataFrame([(i, " ".join(w), g) for i, (w, g) in enumerate(zip(texts, good))], "doc_id long, text string, good boolean")
-    rows = cross_entropy.cross_entropy_difference(df, F.col("good"), keep=["doc_id"]).collect()
+    rows = cross_entropy.cross_entropy_difference(df, df.select("doc_id", "good"), keep=["doc_id"]).collect()
     assert len(rows) == 300
     for r in rows:
         w, g = texts[r.doc_id], good[r.doc_id]
-        assert (r.target_loss, r.background_loss) == pytest.approx((loss(w, 1, g), loss(w, 0, not g)))
+        assert (r.target_loss, r.background_loss) == pytest.approx((loss(w, 1, g is True), loss(w, 0, g is False)))

@@ -6,7 +6,7 @@ background's; low scores resemble the target.
 
 Every distinct word and word pair has a count of its own, under a 64-bit key, so the
 models grow with the corpus and no machine holds a whole one.  Documents are taken in
-chunks of 32 MB.  Each chunk sends its distinct keys to the buckets of the key space,
+chunks of 12 MB.  Each chunk sends its distinct keys to the buckets of the key space,
 which add up the counts of all chunks and send back those that were asked for.  A key
 occurs once per chunk however common it is, so no bucket is hot.  There is a bucket for
 every 16 MB of text.  A chunk sends at most one row to each and none without keys, so
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tessera.llm import blocks
 from tessera.llm.storage import stored
 
-CHUNK_BYTES = 32 << 20
+CHUNK_BYTES = 12 << 20
 BUCKET_BYTES = 16 << 20  # of text for each bucket of keys
 BLOCK_BYTES = 1 << 20
 START = np.uint64(0)  # stands before the first word of a text; words have odd keys, all others even ones

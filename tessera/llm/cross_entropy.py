@@ -1,8 +1,9 @@
 """Cross-entropy difference: how much better a target model predicts a text than a background model.
 
 Both models are interpolated word-pair models over one vocabulary: the target's is
-counted over one choice of documents, the background's over another.  A document's score is the mean over its words of the target's loss less the
-background's; low scores resemble the target.
+counted over one choice of documents, the background's over another.  A document's score
+is the mean over its words of the target's loss less the background's; low scores
+resemble the target.
 
 Every distinct word and word pair has a count of its own, under a 64-bit key, so the
 models grow with the corpus and no machine holds a whole one.  Documents are taken in

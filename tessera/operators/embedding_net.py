@@ -4,30 +4,32 @@ The network: a 1,000 x 64 token embedding with padding (id 0) masked, mean
 pooling over the unmasked positions, a 16-unit ReLU layer and a softmax over
 the classes.  Its arithmetic is a few NumPy matrix products per batch.
 
-Training is synchronous parameter averaging: each epoch the current weights
-and Adam moments are broadcast, every shard runs one local epoch of Adam over
-its own documents in mini-batches, and the shards' results are summed by a
-distributed aggregation weighted by their document counts.  A document's
-shard is a hash of its id and the shard count follows from the number of
-documents (``docs_per_shard``), so the trained weights depend on the data and
-the configuration only, not on how the input happens to be partitioned.
-Small corpora train in one shard, which is plain sequential Adam.  Only the
-averaged weights (about 66k numbers, independent of the data size) reach the
-driver.  Evaluation, class probabilities and integrated-gradient
+Training is synchronous: the documents are dealt to a fixed number of mini-batches by a
+hash of their id.  In each step every partition adds up the gradient of its share of one
+batch under the current weights, Spark sums these, and one Adam step follows.  A larger
+corpus has larger batches, not other steps, so the method is the same at every size and
+the weights depend on the data and the settings only, not on how the input is
+partitioned.  One summed gradient (about 66k numbers) a step reaches the driver.
+Evaluation, class probabilities and integrated-gradient
 attributions run per partition through ``mapInPandas`` with broadcast weights.
 """
 
 from __future__ import annotations
 
+import json
 import sys
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import scratch_path
+
 # The per-partition functions below are shipped to executors by value, so
 # workers need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,14 +41,12 @@ class NetConfig:
     dim: int = 64
     hidden: int = 16
     classes: int = 3
-    batch: int = 128
-    learning_rate: float = 1e-3
+    steps: int = 8  # mini-batches an epoch
+    learning_rate: float = 0.03
     beta1: float = 0.9
     beta2: float = 0.999
     eps: float = 1e-7
     seed: int = 42
-    # Documents per training shard; a shard's ids are held in one task's memory.
-    docs_per_shard: int = 50_000
 
     def shapes(self) -> dict[str, tuple[int, ...]]:
         return {
@@ -118,67 +118,42 @@ def loss_and_grad(ids: np.ndarray, y: np.ndarray, flat: np.ndarray, cfg: NetConf
     g["W1"] = h.T @ dpre
     g["b1"] = dpre.sum(axis=0)
     dh = dpre @ p["W1"].T / cnt
-    dE = np.zeros_like(p["E"])
-    contrib = dh[:, None, :] * mask[:, :, None]
-    np.add.at(dE, ids.ravel(), contrib.reshape(-1, contrib.shape[-1]))
-    g["E"] = dE
+    in_doc = np.bincount((np.arange(b)[:, None] * cfg.vocab + ids).ravel(), mask.ravel(), b * cfg.vocab)
+    g["E"] = in_doc.reshape(b, cfg.vocab).T @ dh
     return loss, np.concatenate([g[k].ravel() for k in cfg.shapes()])
 
 
-def local_epoch(ids: np.ndarray, y: np.ndarray, state: np.ndarray, t0: int, cfg: NetConfig, seed: int) -> tuple[np.ndarray, float, int]:
-    """One epoch of Adam over one partition's documents, in shuffled mini-batches.
+def _gradient_sums(weights: np.ndarray, cfg: NetConfig, rows: int = 1024):
+    """Per partition: the gradient, the loss and 1, each summed over its documents."""
 
-    ``state`` is weights, first and second moments concatenated.  Returns the
-    new state, the summed batch loss (weighted by batch size) and the number
-    of steps taken.
-    """
-    n_par = cfg.size()
-    w, m, v = state[:n_par].copy(), state[n_par:2 * n_par].copy(), state[2 * n_par:].copy()
-    order = np.random.default_rng(seed).permutation(len(y))
-    loss_sum, steps = 0.0, 0
-    for s in range(0, len(y), cfg.batch):
-        idx = order[s:s + cfg.batch]
-        loss, g = loss_and_grad(ids[idx], y[idx], w, cfg)
-        steps += 1
-        t = t0 + steps
-        m = cfg.beta1 * m + (1 - cfg.beta1) * g
-        v = cfg.beta2 * v + (1 - cfg.beta2) * g * g
-        lr = cfg.learning_rate * np.sqrt(1 - cfg.beta2 ** t) / (1 - cfg.beta1 ** t)
-        w -= lr * m / (np.sqrt(v) + cfg.eps)
-        loss_sum += loss * len(idx)
-    return np.concatenate([w, m, v]), loss_sum, steps
+    def run(batches):
+        total = np.zeros(cfg.size() + 2)
+        for pdf in batches:
+            ids, y = _ids(pdf), pdf["label"].to_numpy(np.int64)
+            for lo in range(0, len(y), rows):
+                loss, g = loss_and_grad(ids[lo:lo + rows], y[lo:lo + rows], weights, cfg)
+                n = len(y[lo:lo + rows])
+                total += n * np.concatenate([g, [loss, 1.0]])
+        yield pd.DataFrame({"sums": [total]})
+
+    return run
 
 
 def _ids(pdf: pd.DataFrame, col: str = "token_ids") -> np.ndarray:
     return np.stack([np.asarray(x, dtype=np.int64) for x in pdf[col]]) if len(pdf) else np.zeros((0, 1), np.int64)
 
 
-BLOCK = 4096
+DOCS_PER_FILE = 100_000
 
 
-def _shard_epoch(bstate, t0: int, epoch: int, cfg: NetConfig):
-    """The per-shard function of one epoch: one local Adam epoch from the broadcast state."""
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        if len(pdf) == 0:
-            return pd.DataFrame(columns=["block", "n", "loss_sum", "steps", "values"])
-        # Rows reach a group in shuffle order; sorting fixes the batch order.
-        pdf = pdf.sort_values("review_id", kind="stable", ignore_index=True)
-        ids, y = _ids(pdf), pdf["label"].to_numpy(np.int64)
-        seed = (cfg.seed * 1_000_003 + epoch * 7919 + int(pdf["_shard"].iloc[0])) % (2**32)
-        new, loss_sum, steps = local_epoch(ids, y, bstate.value, t0, cfg, seed)
-        n = len(y)
-        weighted = new * n
-        blocks = [weighted[i:i + BLOCK] for i in range(0, len(weighted), BLOCK)]
-        return pd.DataFrame({
-            "block": np.arange(len(blocks), dtype=np.int32),
-            "n": np.full(len(blocks), n, np.int64),
-            "loss_sum": [loss_sum] + [0.0] * (len(blocks) - 1),
-            "steps": np.full(len(blocks), steps, np.int64),
-            "values": blocks,
-        })
-
-    return run
+def _in_batches(fit: DataFrame, cfg: NetConfig) -> DataFrame:
+    """``fit`` written by mini-batch, so that a step reads only the files of its own."""
+    draw = F.xxhash64(F.lit(cfg.seed), "review_id")
+    files = 1 + fit.count() // (cfg.steps * DOCS_PER_FILE)
+    dealt = fit.select("review_id", "label", "token_ids", F.pmod(draw, F.lit(cfg.steps)).cast("int").alias("batch"))
+    folder = scratch_path(fit.sparkSession, "training-batches")
+    dealt.repartition("batch", F.pmod(F.hash("review_id"), F.lit(files))).write.partitionBy("batch").parquet(folder)
+    return fit.sparkSession.read.schema(dealt.schema).parquet(folder)
 
 
 def train(
@@ -190,39 +165,28 @@ def train(
     val_accuracy) tuple per epoch.
     """
     cfg = cfg or NetConfig()
-    n_par = cfg.size()
-    state = np.concatenate([init_params(cfg), np.zeros(n_par), np.zeros(n_par)])
-    t0 = 0
-    history = []
-    sc = spark.sparkContext
-    shards = max(1, -(-fit.count() // cfg.docs_per_shard))
-    sharded = fit.select(
-        F.pmod(F.xxhash64("review_id"), F.lit(shards)).alias("_shard"), "review_id", "label", "token_ids"
-    )
+    weights = init_params(cfg)
+    m, v = np.zeros_like(weights), np.zeros_like(weights)
+    data = _in_batches(fit, cfg)
+    filled = {r["batch"] for r in data.select("batch").distinct().collect()}
+    if not filled:
+        raise ValueError("no training documents")
+    history, t = [], 0
     for epoch in range(1, epochs + 1):
-        bstate = sc.broadcast(state)
-        parts = sharded.groupBy("_shard").applyInPandas(
-            _shard_epoch(bstate, t0, epoch, cfg), "block int, n long, loss_sum double, steps long, values array<double>"
-        )
-        summed = (
-            parts.select("block", "n", "loss_sum", "steps", F.posexplode("values").alias("i", "v"))
-            .groupBy("block", "i")
-            .agg(F.sum("v").alias("v"), F.sum("n").alias("n"), F.sum("loss_sum").alias("loss_sum"), F.max("steps").alias("steps"))
-            .toPandas()
-        )
-        bstate.unpersist()
-        if len(summed) == 0:
-            raise ValueError("no training documents")
-        total = np.zeros_like(state)
-        total[summed["block"].to_numpy(np.int64) * BLOCK + summed["i"].to_numpy(np.int64)] = summed["v"].to_numpy()
-        any_row = summed[(summed["block"] == 0) & (summed["i"] == 0)].iloc[0]
-        n_total = float(any_row["n"])
-        state = total / n_total
-        t0 += int(any_row["steps"])
-        train_loss = float(any_row["loss_sum"]) / n_total
-        val_loss, val_acc = evaluate(spark, val, state[:n_par], cfg)
-        history.append((epoch, train_loss, val_loss, val_acc))
-    return state[:n_par], history
+        loss_sum = n_docs = 0.0
+        for batch in np.random.default_rng([cfg.seed, epoch]).permutation(cfg.steps):
+            if batch not in filled:
+                continue
+            parts = data.where(F.col("batch") == int(batch)).mapInPandas(_gradient_sums(weights, cfg), "sums array<double>")
+            total = parts.select(Summarizer.sum(array_to_vector("sums")).alias("total")).first()["total"].toArray()
+            loss, n = total[-2:]
+            t, loss_sum, n_docs, g = t + 1, loss_sum + loss, n_docs + n, total[:-2] / n
+            m = cfg.beta1 * m + (1 - cfg.beta1) * g
+            v = cfg.beta2 * v + (1 - cfg.beta2) * g * g
+            rate = cfg.learning_rate * np.sqrt(1 - cfg.beta2 ** t) / (1 - cfg.beta1 ** t)
+            weights = weights - rate * m / (np.sqrt(v) + cfg.eps)
+        history.append((epoch, float(loss_sum / n_docs), *evaluate(spark, val, weights, cfg)))
+    return weights, history
 
 
 def evaluate(spark: SparkSession, docs: DataFrame, weights: np.ndarray, cfg: NetConfig) -> tuple[float | None, float | None]:
@@ -312,17 +276,22 @@ def integrated_gradients(
     )
 
 
-def weights_frame(spark: SparkSession, weights: np.ndarray, cfg: NetConfig | None = None) -> DataFrame:
-    cfg = cfg or NetConfig()
-    p = unpack(weights, cfg)
-    rows = [(k, list(map(int, p[k].shape)), p[k].ravel().tolist()) for k in cfg.shapes()]
-    return spark.createDataFrame(rows, "name string, shape array<int>, values array<double>")
+@dataclass
+class ReviewModel:
+    """A trained network with the vocabulary its token ids stand for."""
 
+    weights: np.ndarray
+    words: list[str]
+    cfg: NetConfig
 
-def weights_from_frame(df: DataFrame, cfg: NetConfig | None = None) -> np.ndarray:
-    cfg = cfg or NetConfig()
-    got = {r["name"]: np.asarray(r["values"]) for r in df.collect()}
-    return np.concatenate([got[k] for k in cfg.shapes()])
+    def save(self, spark: SparkSession, folder: str) -> None:
+        row = (json.dumps(asdict(self.cfg)), self.words, self.weights.tolist())
+        spark.createDataFrame([row], "settings string, words array<string>, weights array<double>").coalesce(1).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ReviewModel:
+        row = spark.read.parquet(folder).first()
+        return cls(np.asarray(row["weights"]), row["words"], NetConfig(**json.loads(row["settings"])))
 
 
 def embedding_table(spark: SparkSession, weights: np.ndarray, cfg: NetConfig | None = None) -> DataFrame:

@@ -1,16 +1,15 @@
 """Review text jobs: tokens, vocabulary, id sequences, the embedding classifier,
 its predictions, token embeddings and integrated-gradient explanations.
 
-Each ``*_job`` takes ``(spark, tables_dir)``.  The classifier is trained once
-per tables folder by ``embedding_classifier_job`` and saved (as a small
-Parquet table of weights) under the shared checkpoint root; the prediction
-and explanation jobs load it, training it first only when it is absent.
+Each ``*_job`` takes ``(spark, tables_dir)``.  The classifier is trained by
+``embedding_classifier_job`` and published under the shared checkpoint root with its
+vocabulary and settings.  The prediction and explanation jobs load the latest version,
+training one first only when there is none, and encode texts with that vocabulary, so
+an unchanged review keeps its prediction when the table changes.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +18,8 @@ from tessera.operators import embedding_net as net
 from tessera.operators import metrics as mx
 from tessera.operators import text as tx
 from tessera.plans.model_jobs import model_dir
-from tessera.session import path_exists, scratch_path
+from tessera.session import scratch_path
+from tessera.sources.model_store import latest, publish
 from tessera.sources.tables import read_table
 
 VALIDATION_SEED = 42
@@ -68,41 +68,39 @@ def _materialized(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def train_classifier(spark: SparkSession, tables_dir: str, epochs: int = 5) -> tuple[DataFrame, list[str]]:
-    """Train on 90% of the training reviews, validate on the disjoint 10%, save
-    the weights; returns the per-epoch history and the vocabulary list."""
+def train_classifier(spark: SparkSession, tables_dir: str, epochs: int = 5) -> tuple[net.ReviewModel, DataFrame]:
+    """Train on 90% of the training reviews, validate on the disjoint 10% and
+    publish the model; returns it with the per-epoch history."""
     enc, words = encoded(spark, tables_dir)
     train = enc.where(F.col("split") == "train").withColumn("_u", seeded_unit(VALIDATION_SEED, "review_id"))
     data = _materialized(spark, train, "review_training")
     fit = data.where(F.col("_u") >= F.lit(VALIDATION_SHARE))
     val = data.where(F.col("_u") < F.lit(VALIDATION_SHARE))
-    weights, history = net.train(spark, fit, val, epochs=epochs)
-    net.weights_frame(spark, weights).write.mode("overwrite").parquet(os.path.join(model_dir(spark, tables_dir, "reviews"), "weights"))
-    hist = spark.createDataFrame(history, "epoch int, train_loss double, val_loss double, val_accuracy double")
-    return hist, words
+    cfg = net.NetConfig()
+    weights, history = net.train(spark, fit, val, epochs, cfg)
+    model = net.ReviewModel(weights, words, cfg)
+    publish(spark, model_dir(spark, tables_dir, "reviews"), lambda folder: model.save(spark, folder))
+    return model, spark.createDataFrame(history, "epoch int, train_loss double, val_loss double, val_accuracy double")
 
 
-def trained_weights(spark: SparkSession, tables_dir: str):
-    path = os.path.join(model_dir(spark, tables_dir, "reviews"), "weights")
-    if not path_exists(spark, path):
-        train_classifier(spark, tables_dir)
-    return net.weights_from_frame(spark.read.parquet(path))
+def trained_model(spark: SparkSession, tables_dir: str) -> net.ReviewModel:
+    """The model published last; one is trained if there is none."""
+    folder = latest(spark, model_dir(spark, tables_dir, "reviews"))
+    return net.ReviewModel.load(spark, folder) if folder else train_classifier(spark, tables_dir)[0]
 
 
-def test_documents(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
-    enc, words = encoded(spark, tables_dir)
-    return enc.where(F.col("split") == "test").select("review_id", "label", "token_ids"), words
+def test_documents(spark: SparkSession, tables_dir: str, model: net.ReviewModel) -> DataFrame:
+    """Test reviews as ids of the model's own vocabulary."""
+    return tx.encode_sequences(corpus(spark, tables_dir).where(F.col("split") == "test"), model.words)
 
 
 def embedding_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    hist, _ = train_classifier(spark, tables_dir)
-    return hist
+    return train_classifier(spark, tables_dir)[1]
 
 
 def classify_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    weights = trained_weights(spark, tables_dir)
-    docs, _ = test_documents(spark, tables_dir)
-    pred = net.predict(spark, docs, weights)
+    model = trained_model(spark, tables_dir)
+    pred = net.predict(spark, test_documents(spark, tables_dir, model), model.weights, model.cfg)
     return pred.select(
         "review_id", "label", "probs", "predicted",
         label_name("predicted", tx.REVIEW_CLASS_NAMES).alias("predicted_name"),
@@ -110,16 +108,26 @@ def classify_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def review_confusion_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the trained classifier takes test reviews of each class for each other one; nine rows."""
+    names = tx.REVIEW_CLASS_NAMES
+    pairs = [(a, names[a], p, names[p]) for a in range(len(names)) for p in range(len(names))]
+    grid = spark.createDataFrame(pairs, "actual int, actual_name string, predicted int, predicted_name string")
+    found = classify_texts_job(spark, tables_dir).groupBy(F.col("label").cast("int").alias("actual"), "predicted").agg(F.count(F.lit(1)).alias("reviews"))
+    return grid.join(found, ["actual", "predicted"], "left").select(
+        "actual", "actual_name", "predicted", "predicted_name", F.coalesce("reviews", F.lit(0)).cast("long").alias("reviews"))
+
+
 def embed_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Embedding of every non-padding token of every test review.
 
     The embedding table has one row per vocabulary entry (a fixed bound), so
     it is broadcast to the exploded tokens.
     """
-    weights = trained_weights(spark, tables_dir)
-    docs, _ = test_documents(spark, tables_dir)
+    model = trained_model(spark, tables_dir)
+    docs = test_documents(spark, tables_dir, model)
     toks = docs.select("review_id", F.posexplode("token_ids").alias("position", "token_id")).where(F.col("token_id") != 0)
-    table = net.embedding_table(spark, weights)
+    table = net.embedding_table(spark, model.weights, model.cfg)
     return toks.join(F.broadcast(table), "token_id").select(
         "review_id", F.col("position").cast("int"), "token_id", "embedding"
     )
@@ -127,13 +135,25 @@ def embed_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(review_id, position, token, attribution) for every test review's non-padding tokens."""
-    weights = trained_weights(spark, tables_dir)
-    docs, words = test_documents(spark, tables_dir)
-    ig = net.integrated_gradients(spark, docs, weights, steps=50)
-    table = F.array(*[F.lit(w) for w in words])
+    model = trained_model(spark, tables_dir)
+    ig = net.integrated_gradients(spark, test_documents(spark, tables_dir, model), model.weights, 50, model.cfg)
+    table = F.array(*[F.lit(w) for w in model.words])
     return ig.select("review_id", "position", F.get(table, F.col("token_id")).alias("token"), "attribution")
 
 
+def word_attributions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each word speaks for its reviews' true class, over all test reviews.
+
+    Words are first summed within a review, so a word that stands in most
+    reviews is combined before it is sent anywhere.
+    """
+    labels = read_table(spark, tables_dir, "reviews").select("review_id", "label")
+    per_review = attributions(spark, tables_dir).groupBy("review_id", "token").agg(F.count(F.lit(1)).alias("n"), F.sum("attribution").alias("total"))
+    out = per_review.join(labels, "review_id").groupBy("label", "token").agg(
+        F.count(F.lit(1)).alias("reviews"), F.sum("n").alias("occurrences"), (F.sum("total") / F.sum("n")).alias("mean_attribution"))
+    return out.select("label", label_name("label", tx.REVIEW_CLASS_NAMES).alias("label_name"), "token", "reviews", "occurrences", "mean_attribution")
+
+
 def integrated_gradients_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attributions(spark, tables_dir)
 

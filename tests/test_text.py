@@ -93,21 +93,57 @@ def test_training_ignores_input_partitioning(spark):
             ids = [0] * 12
         rows.append((rid, rid % 3, ids))
     docs = spark.createDataFrame(rows, "review_id long, label long, token_ids array<int>")
-    cfg = net.NetConfig(vocab=40, dim=8, hidden=4, batch=16, docs_per_shard=70)
+    cfg = net.NetConfig(vocab=40, dim=8, hidden=4, steps=5)
     val = docs.where("review_id < 30")
     w1, h1 = net.train(spark, docs.coalesce(1), val, epochs=2, cfg=cfg)
     w2, h2 = net.train(spark, docs.repartition(7), val, epochs=2, cfg=cfg)
     assert np.allclose(w1, w2, rtol=1e-9, atol=1e-12)
     assert [r[0] for r in h1] == [1, 2]
     assert all(math.isclose(a[1], b[1], rel_tol=1e-9) for a, b in zip(h1, h2))
-    # With one shard, training is plain sequential Adam over the sorted documents.
-    one = net.NetConfig(vocab=40, dim=8, hidden=4, batch=16, docs_per_shard=1000)
-    w, _ = net.train(spark, docs.repartition(5), val, epochs=1, cfg=one)
-    pdf = docs.toPandas().sort_values("review_id")
-    state = np.concatenate([net.init_params(one), np.zeros(one.size()), np.zeros(one.size())])
-    seed = (one.seed * 1_000_003 + 7919) % (2**32)
-    ref, _, _ = net.local_epoch(net._ids(pdf), pdf["label"].to_numpy(np.int64), state, 0, one, seed)
-    assert np.allclose(w, ref[:one.size()], rtol=1e-9, atol=1e-12)
+    # The same as Adam in one process, on the gradient of each whole batch.
+    batch_of = dict(docs.select("review_id", F.pmod(F.xxhash64(F.lit(cfg.seed), "review_id"), F.lit(5))).collect())
+    w = net.init_params(cfg)
+    m, v, t = 0.0, 0.0, 0
+    for epoch in (1, 2):
+        for batch in np.random.default_rng([cfg.seed, epoch]).permutation(5):
+            mine = [r for r in rows if batch_of[r[0]] == batch]
+            _, g = net.loss_and_grad(np.array([r[2] for r in mine]), np.array([r[1] for r in mine]), w, cfg)
+            t += 1
+            m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
+            w = w - cfg.learning_rate * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + cfg.eps / np.sqrt(1 - 0.999**t))
+    assert np.allclose(w, w1, rtol=1e-6, atol=1e-9)
+
+
+def test_predictions_of_unchanged_reviews_survive_new_ones(spark, small, tmp_path):
+    reviews = spark.read.parquet(f"{small}/reviews.parquet")
+    folder = str(tmp_path / "tables")
+    reviews.write.parquet(f"{folder}/reviews.parquet")
+    tj.embedding_classifier_job(spark, folder)
+    predictions = lambda: {r["review_id"]: (r["probs"], r["predicted"]) for r in tj.classify_texts_job(spark, folder).collect()}
+    before = predictions()
+    # Made-up reviews whose words would lead the vocabulary.
+    more = [(10**9 + i, "train", "zig zag zog " * 40, i % 3) for i in range(50)]
+    spark.createDataFrame(more, reviews.schema).write.mode("append").parquet(f"{folder}/reviews.parquet")
+    assert "zig" in [r["token"] for r in tj.build_vocabulary_job(spark, folder).collect()]
+    assert predictions() == before
+    tj.embedding_classifier_job(spark, folder)
+    assert tj.trained_model(spark, folder).words != tj.vocabulary(spark, small).select("token").toPandas()["token"].tolist()
+    assert predictions() != before
+
+
+def test_confusion_and_word_attributions_follow_from_their_rows(spark, small):
+    scored = tj.classify_texts_job(spark, small).collect()
+    matrix = {(r["actual"], r["predicted"]): r["reviews"] for r in tj.review_confusion_matrix_job(spark, small).collect()}
+    assert matrix == {(a, p): sum((r["label"], r["predicted"]) == (a, p) for r in scored) for a in range(3) for p in range(3)}
+    label = {r["review_id"]: r["label"] for r in scored}
+    want = {}
+    for r in tj.attributions(spark, small).collect():
+        want.setdefault((label[r["review_id"]], r["token"]), []).append((r["review_id"], r["attribution"]))
+    got = {(r["label"], r["token"]): r for r in tj.word_attributions_job(spark, small).collect()}
+    assert got.keys() == want.keys()
+    for key, rows in want.items():
+        assert (got[key]["reviews"], got[key]["occurrences"]) == (len({i for i, _ in rows}), len(rows))
+        assert math.isclose(got[key]["mean_attribution"], sum(a for _, a in rows) / len(rows), rel_tol=1e-9, abs_tol=1e-12)
 
 
 def test_training_history_and_attributions(spark, small):
@@ -119,9 +155,9 @@ def test_training_history_and_attributions(spark, small):
     assert all(r["predicted"] == int(np.argmax(r["probs"])) for r in probs)
     # Completeness: attributions of a review add up to p(true class) at the
     # input minus p at the zero baseline, up to the 50-step path integral.
-    weights = tj.trained_weights(spark, small)
-    p = net.unpack(weights, net.NetConfig())
-    docs, _ = tj.test_documents(spark, small)
+    model = tj.trained_model(spark, small)
+    p = net.unpack(model.weights, model.cfg)
+    docs = tj.test_documents(spark, small, model)
     sums = {r["review_id"]: r["s"] for r in tj.attributions(spark, small).groupBy("review_id").agg(F.sum("attribution").alias("s")).collect()}
     for r in docs.collect():
         if r["review_id"] not in sums:

@@ -15,8 +15,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ from tessera.operators import features as fx
 from tessera.operators import linear as ls
 from tessera.operators import logistic as lg
 from tessera.operators import metrics as mx
-from tessera.operators import prep
+from tessera.operators import prep, trees
 from tessera.operators.models import complete_rows
 from tessera.operators.neighbors import knn_vote, nearest_neighbours
 from tessera.session import scratch_path
@@ -73,17 +72,12 @@ def knn_classifier(d: DataFrame, feats: list[str]) -> DataFrame:
 
 
 def tree_classifier(d: DataFrame, feats: list[str]) -> DataFrame:
-    """Gini tree grown to purity: deepest depth MLlib allows, one row per leaf
-    allowed, no gain threshold, and fine bins for the continuous features."""
-    asm = VectorAssembler(inputCols=feats, outputCol="features")
-    train = asm.transform(d.where(F.col("split") == "train"))
-    tree = DecisionTreeClassifier(
-        labelCol=TARGET, impurity="gini", maxDepth=30, maxBins=1024, minInstancesPerNode=1, minInfoGain=0.0,
-        cacheNodeIds=True, maxMemoryInMB=1024, seed=SPLIT_SEED,
-    ).fit(train)
-    return tree.transform(asm.transform(d)).select(
-        "obs_id", "split", F.col(TARGET).alias("actual"), F.col("prediction").alias("predicted")
-    )
+    """Gini tree on exact thresholds, grown until leaves are pure or no split separates their rows."""
+    rain = F.col(TARGET)
+    rows = d.withColumn("_dry", 1.0 - rain).withColumn("_rain", rain.cast("double")).withColumn("_weight", (F.col("split") == "train").cast("double"))
+    found = trees.fit_predict(rows, feats, ["_dry", "_rain"], ["obs_id", "split", TARGET], weight="_weight").where("prediction is not null")
+    return found.select(
+        "obs_id", "split", rain.alias("actual"), F.when(F.get("prediction", F.lit(1)) > 0.5, 1.0).otherwise(0.0).alias("predicted"))
 
 
 def fit_logistic_l2(train: DataFrame, feats: list[str]):

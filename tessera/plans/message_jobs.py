@@ -9,10 +9,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import metrics as mx
 from tessera.operators import prep
 from tessera.operators import subwords as sw
 from tessera.plans.model_jobs import model_dir
-from tessera.session import scratch_path
+from tessera.session import scratch_path, written_once
+from tessera.sources.model_store import publish
 from tessera.sources.tables import read_table
 
 SPLIT_SEED = 42
@@ -31,11 +33,28 @@ def labelled_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def spam_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit on train rows only, save the model, and score the held-out messages."""
+    """Fit on train rows only, save the model with its held-out errors, and score the held-out messages."""
     d = labelled_messages(spark, tables_dir).withColumn("label_d", F.col("label").cast("double"))
     model = sw.spam_pipeline().fit(d.where(F.col("split") == "train"))
-    model.write().overwrite().save(os.path.join(model_dir(spark, tables_dir, "spam"), "pipeline"))
-    return sw.spam_scores(model, d.where(F.col("split") == "test"))
+    scores = written_once(sw.spam_scores(model, d.where(F.col("split") == "test")), "spam_scores")
+    errors = mx.classification_metrics(scores, "label", "prediction", "p_spam")
+
+    def save(folder: str) -> None:
+        model.save(os.path.join(folder, "pipeline"))
+        errors.write.parquet(os.path.join(folder, "held_out_errors"))
+
+    publish(spark, model_dir(spark, tables_dir, "spam"), save)
+    return scores
+
+
+def spam_detection_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole spam job, from raw messages to the confusion matrix of the held-out ones; always four rows.
+
+    Log loss and the other held-out errors are saved with the model.
+    """
+    found = spam_classifier_job(spark, tables_dir).groupBy(F.col("label").alias("actual"), F.col("prediction").alias("predicted")).agg(F.count(F.lit(1)).alias("n"))
+    grid = spark.createDataFrame([(a, p) for a in (0, 1) for p in (0, 1)], "actual int, predicted int")
+    return grid.join(found, ["actual", "predicted"], "left").select("actual", "predicted", F.coalesce("n", F.lit(0)).cast("long").alias("messages"))
 
 
 def encode_subwords_job(spark: SparkSession, tables_dir: str) -> DataFrame:

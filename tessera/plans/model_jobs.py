@@ -118,6 +118,15 @@ def strength_metric_report_job(spark: SparkSession, tables_dir: str) -> DataFram
     return mx.metric_report("strength_stand_in", m, {"mae": "MAE", "mse": "MSE", "rmse": "RMSE", "r2": "R2", "mape_accuracy": "MAPE_Accuracy"})
 
 
+def metric_report_job(spark: SparkSession, tables_dir: str, model: str = "Humidity") -> DataFrame:
+    """Every error measure of the stand-in rain forecast as (model, metric, value) rows."""
+    forecast = rain_forecast(spark, tables_dir).where(~F.isnan("p"))
+    errors = mx.metric_report(model, mx.regression_metrics(forecast, "y", "p"), {"mae": "MAE", "mse": "MSE", "r2": "R2"})
+    names = {"accuracy": "Accuracy_Score", "jaccard": "JaccardIndex", "f1": "F1_Score", "log_loss": "Log_Loss"}
+    classes = mx.classification_metrics(forecast, "y", "predicted", "p")
+    return errors.unionByName(mx.metric_report(model, classes, {k: f"{model}_{v}" for k, v in names.items()}))
+
+
 def confusion_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mx.confusion_matrix(spark, rain_forecast(spark, tables_dir), "y", "predicted")
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.functions.columns import exact_sum, hour_start, parse_time
 from tessera.operators import energy as en
@@ -41,14 +42,17 @@ def run_energy_master(
 def new_readings(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
     """The readings of a batch, each once, that no earlier batch delivered.
 
-    Copies of a reading share reading_id and received_at, so a batch is compared only
-    with the ids seen for the arrival days it contains.
+    Copies of a reading share reading_id and received_at (NULL is a value like any
+    other), so a batch is compared only with what was seen of its own arrival times.
     """
-    once = batch.withColumn("arrival_day", F.to_date("received_at")).dropDuplicates(["reading_id", "received_at"])
+    key = ["reading_id", "received_at"]
+    once = batch.dropDuplicates(key)
     if seen is None:
         return once
-    days = [r[0] for r in once.select("arrival_day").distinct().collect()]
-    return once.join(seen.where(F.col("arrival_day").isin(days)), ["arrival_day", "reading_id", "received_at"], "left_anti")
+    first, last = once.agg(F.min("received_at"), F.max("received_at")).first()
+    near = F.col("received_at").isNull() | F.col("received_at").between(F.lit(first), F.lit(last))
+    known = seen.where(near).toDF("_id", "_at")
+    return once.join(known, once["reading_id"].eqNullSafe(known["_id"]) & once["received_at"].eqNullSafe(known["_at"]), "left_anti")
 
 
 def hourly_load(readings: DataFrame, consumers: DataFrame) -> DataFrame:
@@ -76,11 +80,16 @@ def run_hourly_load(
         names = [n.removeprefix("batch=") for n in list_names(spark, f"{checkpoint_dir}/hourly/{kind}")]
         return [folder(kind, int(n)) for n in names if n.isdigit() and int(n) < before]
 
+    readings_schema = StructType([METER_READINGS["reading_id"], METER_READINGS["received_at"]])
+    totals_schema = hourly_load(spark.createDataFrame([], METER_READINGS), consumers).schema
+
     def add(batch: DataFrame, batch_id: int) -> None:
         known = earlier("seen", batch_id)
-        fresh = new_readings(batch, spark.read.option("basePath", f"{checkpoint_dir}/hourly/seen").parquet(*known) if known else None)
-        fresh.select("arrival_day", "reading_id", "received_at").write.mode("overwrite").partitionBy("arrival_day").parquet(folder("seen", batch_id))
+        fresh = new_readings(batch, spark.read.schema(readings_schema).parquet(*known) if known else None).persist()
+        # Sorted, so that later batches skip the stretches of other arrival times.
+        fresh.select("reading_id", "received_at").sortWithinPartitions("received_at").write.mode("overwrite").parquet(folder("seen", batch_id))
         hourly_load(fresh, consumers).write.mode("overwrite").parquet(folder("totals", batch_id))
+        fresh.unpersist()
 
     q = (
         stream_table(spark, readings_path, METER_READINGS, max_files)
@@ -94,7 +103,7 @@ def run_hourly_load(
     if q.exception() is not None:
         raise q.exception()
     if parts := earlier("totals", float("inf")):
-        all_batches = spark.read.parquet(*parts).groupBy("region", "hour_start")
+        all_batches = spark.read.schema(totals_schema).parquet(*parts).groupBy("region", "hour_start")
         totals = all_batches.agg(F.sum("readings").alias("readings"), F.round(F.sum("kwh"), 3).cast("double").alias("total_kwh"))
         totals.write.mode("overwrite").parquet(output_dir)
     return spark.read.parquet(output_dir)

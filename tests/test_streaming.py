@@ -55,3 +55,23 @@ def test_hourly_load_counts_late_files_and_survives_a_stop_between_batches(spark
         got = se.run_hourly_load(spark, folder, consumers, out, ck, max_files=1)
     want = duck(odd).execute(enj.STREAMING_HOURLY_LOAD_SQL).fetchall()
     assert_same_rows([tuple(r) for r in got.collect()], want)
+
+
+def test_hourly_load_starts_with_an_empty_file_and_counts_undated_copies_once(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tessera.sources.tables import read_table
+    from tessera.streaming import energy as se
+
+    readings, consumers = read_table(spark, odd, "meter_readings"), read_table(spark, odd, "consumers")
+    undated = readings.withColumn("received_at", F.lit(None).cast(readings.schema["received_at"].dataType)).dropDuplicates(["reading_id"]).limit(500).persist()
+    folder, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    run = lambda: {(r["region"], r["hour_start"]): r["readings"] for r in se.run_hourly_load(spark, folder, consumers, out, ck, max_files=1).collect()}
+    undated.limit(0).coalesce(1).write.parquet(folder)
+    assert run() == {}
+    undated.coalesce(1).write.mode("append").parquet(folder)
+    once = run()
+    want = {(r["region"], r["hour_start"]): r["readings"] for r in se.hourly_load(undated, consumers).collect()}
+    assert once == want and len(once) > 100
+    undated.coalesce(1).write.mode("append").parquet(folder)
+    assert run() == once

@@ -18,11 +18,22 @@ from tessera.session import let_workers_import, scratch_path
 from tessera.sources.tables import table_path
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` under column names that no operator adds, so a document's own ``score`` or the like does no harm."""
+    return docs.toDF(*(f"doc__{c}" for c in docs.columns))
+
+
+def named_as(docs: DataFrame) -> list[F.Column]:
+    """The columns of ``docs`` by their own names again, out of a table made from ``set_aside(docs)``."""
+    return [F.col(f"doc__{c}").alias(c) for c in docs.columns]
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters or text, and those no learned language claims with a score of 0.35."""
     texts, labels = language.labelled_sample(docs, "text", "lang", "doc_id", per_language=300)
-    found = language.identify_language(docs, language.train_network(texts, labels), keep=docs.columns)
-    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= 0.35)).select(docs.columns)
+    own = set_aside(docs)
+    found = language.identify_language(own, language.train_network(texts, labels), text="doc__text", keep=own.columns)
+    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= 0.35)).select(named_as(docs))
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
@@ -49,10 +60,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace every secret by a mark; ``n_chars`` follows the text."""
-    found = secrets.find_secrets(docs, scratch_path(spark, "secret-ledger"))
-    clean = found.withColumn("text", secrets.redact("text", "secret_spans"))
-    length = F.when(F.size("secret_spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return clean.withColumn("n_chars", length).select(docs.columns)
+    found = secrets.find_secrets(set_aside(docs), scratch_path(spark, "secret-ledger"), text="doc__text")
+    clean = found.withColumn("doc__text", secrets.redact("doc__text", "secret_spans"))
+    length = F.when(F.size("secret_spans") > 0, F.length("doc__text").cast("long")).otherwise(F.col("doc__n_chars"))
+    return clean.withColumn("doc__n_chars", length).select(named_as(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

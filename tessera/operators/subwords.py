@@ -82,13 +82,16 @@ def learn_vocabulary(spark: SparkSession, train_texts: DataFrame, text: str = "m
     return vocab
 
 
-def wordpiece(word: str, index: dict[str, int], max_chars: int = 100) -> list[int]:
-    """Greedy longest-match-first segmentation of one word."""
-    if len(word) > max_chars:
-        return [UNK_ID]
+def wordpiece(word: str, index: dict[str, int], longest: int | None = None) -> list[int]:
+    """Greedy longest-match-first segmentation of one word.
+
+    No piece is longer than the ``longest`` entry of the vocabulary, so the time is in
+    proportion to the word's length.
+    """
+    longest = longest or max(map(len, index))
     out, start = [], 0
     while start < len(word):
-        end, found = len(word), None
+        end, found = min(len(word), start + longest), None
         while end > start:
             piece = word[start:end] if start == 0 else "##" + word[start:end]
             if piece in index:
@@ -110,6 +113,7 @@ def encode_subwords(spark: SparkSession, df: DataFrame, vocab: list[str], text:
 
     def segment(texts: pd.Series) -> pd.Series:
         idx = bindex.value
+        longest = max(map(len, idx))
         cache: dict[str, list[int]] = {}
         out = []
         for t in texts:
@@ -117,7 +121,7 @@ def encode_subwords(spark: SparkSession, df: DataFrame, vocab: list[str], text:
             if t is not None:
                 for w in pattern.findall(t.lower()):
                     if w not in cache:
-                        cache[w] = wordpiece(w, idx)
+                        cache[w] = wordpiece(w, idx, longest)
                     ids.extend(cache[w])
             ids = ids[: max_length - 1] + [SEP_ID]
             out.append(ids)

@@ -58,12 +58,13 @@ def spam_detection_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_subwords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """WordPiece ids and attention masks of every labelled message, padded to
-    the longest sequence of its split; the vocabulary is learned from train."""
-    d = labelled_messages(spark, tables_dir)
+    """WordPiece ids and attention masks of every message, also of those without a
+    usable label or text, padded to the longest sequence of its split.  A fifth of all
+    messages is in test; the vocabulary comes from the others."""
+    m = read_table(spark, tables_dir, "messages").select("msg_id", sw.binary_label("label").alias("label"), "message")
+    d = written_once(prep.exact_split(m, "msg_id", 0.2, SPLIT_SEED), "split_messages")
     vocab = sw.learn_vocabulary(spark, d.where(F.col("split") == "train"))
     # Written once: padding needs each split's longest sequence and then the
     # sequences themselves, and the segmentation should run only once.
-    path = scratch_path(spark, "subword_ids")
-    sw.encode_subwords(spark, d, vocab).select("msg_id", "split", "label", "ids").write.mode("overwrite").parquet(path)
-    return sw.pad_per_split(spark.read.parquet(path))
+    ids = sw.encode_subwords(spark, d, vocab).select("msg_id", "split", "label", "ids")
+    return sw.pad_per_split(written_once(ids, "subword_ids"))

@@ -51,6 +51,16 @@ def test_wordpiece_greedy_longest_match():
     idx = {t: i for i, t in enumerate(vocab)}
     assert sw.wordpiece("unaffable", idx) == [4, 5, 6]
     assert sw.wordpiece("xyz", idx) == [sw.UNK_ID]
+    assert sw.wordpiece("u" + "n" * 300, idx) == [4] + [8] * 299
+
+
+def test_every_message_is_encoded(spark, odd):
+    from tessera.plans import message_jobs as msj
+
+    rows = {r["msg_id"]: r for r in msj.encode_subwords_job(spark, odd).collect()}
+    messages = spark.read.parquet(f"{odd}/messages.parquet").select("msg_id", "message").collect()
+    assert rows.keys() == {r["msg_id"] for r in messages}
+    assert all(sum(rows[r["msg_id"]]["attention_mask"]) == 2 for r in messages if not (r["message"] or "").strip())
 
 
 def test_subword_padding_per_split(spark):

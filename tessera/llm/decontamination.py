@@ -3,7 +3,8 @@
 A posting is one occurrence of a term: document and position.  A phrase is looked up
 from its rarest term: each occurrence proposes where the phrase would start, the
 lists of the next rare terms, shifted by their offsets, must agree, and what is left
-is compared word by word.  Only terms that some phrase is looked up by are indexed,
+is compared word by word.  Proximity matches, passages with words put in, are found the
+same way with some slack in the positions.  Only terms that some phrase is looked up by are indexed,
 so the index holds rare terms and stays far smaller than the corpus.
 
 All steps are DataFrame operations.
@@ -75,62 +76,92 @@ def build_index(docs: DataFrame, phrases: DataFrame, doc_id: str = "doc_id", tex
 
 
 def candidates(index: PositionalIndex, slack: int = 0) -> DataFrame:
-    """(doc_id, start, phrase_id) where a phrase's rarest terms stand at their distances, each up to ``slack`` words off.
+    """(doc_id, start, phrase_id) where a phrase's rarest terms stand at their distances from the very rarest.
 
-    With no slack these are possible exact matches; with some, proximity matches.
+    With ``slack``, each may be up to that many words off, but no more than a third of the
+    phrase's words, so that the words of a short phrase stay together.
     """
     depth = F.size("rare")
-    first = index.lookups.select("phrase_id", "rare", F.col("rare")[0]["term"].alias("term"))
+    reach = F.least(F.lit(slack), F.floor(F.size("phrase") / 3)).cast("int")
+    first = index.lookups.select("phrase_id", "rare", reach.alias("reach"), F.col("rare")[0]["term"].alias("term"))
     found = index.postings.where(F.col("term") != END).join(first, "term")
-    found = found.select("doc_id", "phrase_id", "rare", (F.col("pos") - F.col("rare")[0]["offset"]).alias("start"))
+    found = found.select("doc_id", "phrase_id", "rare", "reach", (F.col("pos") - F.col("rare")[0]["offset"]).alias("start"))
     if not slack:
         found = found.where("start >= 0")
     most = index.lookups.agg(F.max(depth)).first()[0] or 0
+    # Every stretch of places within reach lies in two neighbouring cells at most, so an equality join finds it.
+    cell = lambda pos: F.floor(pos / (2 * slack + 1))
+    lists = index.postings.select(F.col("doc_id").alias("d"), F.col("term").alias("t"), "pos", cell(F.col("pos")).alias("c"))
     for i in range(1, most):
-        lists = index.postings.select("term", "doc_id", "pos")
-        probe = found.where(depth > i).withColumn("term", F.col("rare")[i]["term"])
-        probe = probe.withColumn("at", F.col("start") + F.col("rare")[i]["offset"])
-        if slack:  # look at every place within reach; each is an equality
-            reach = F.explode(F.sequence(F.col("at") - slack, F.col("at") + slack))
-            hits = probe.withColumn("pos", reach).join(lists, ["doc_id", "term", "pos"], "left_semi").drop("pos").distinct()
-        else:
-            hits = probe.withColumnRenamed("at", "pos").join(lists, ["doc_id", "term", "pos"], "left_semi").drop("pos")
+        at = F.col("start") + F.col("rare")[i]["offset"]
+        probe = found.where(depth > i).withColumn("term", F.col("rare")[i]["term"]).withColumn("at", at)
+        probe = probe.withColumn("cell", F.explode(F.array_distinct(F.array(cell(at - F.col("reach")), cell(at + F.col("reach"))))))
+        same = (F.col("doc_id") == F.col("d")) & (F.col("term") == F.col("t")) & (F.col("cell") == F.col("c"))
+        hits = probe.join(lists, same & (F.abs(F.col("pos") - F.col("at")) <= F.col("reach")), "left_semi")
         found = hits.select(found.columns).union(found.where(depth <= i))
-    return found.select("doc_id", "start", "phrase_id")
+    found = found.select("doc_id", "start", "phrase_id")
+    return found.distinct() if slack else found
 
 
-def exact_matches(docs: DataFrame, index: PositionalIndex, size: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, start, length, phrase_id) of every occurrence of every phrase of up to ``size`` words."""
-    possible = stored(candidates(index), "candidates")
+def in_order(words: str, phrase: str, start: str, slack: int) -> F.Column:
+    """Whether the phrase's words follow one another from ``start`` on, each up to ``slack`` words off its place.
+
+    Each word takes the first place left to it, which leaves the most to the next.
+    """
+    nowhere = F.lit(1 << 30)
+    reach = F.least(F.lit(slack), F.floor(F.size(phrase) / 3)).cast("int")
+
+    def step(last: F.Column, i: F.Column) -> F.Column:
+        low = F.greatest(last + 1, F.col(start) + i - reach, F.lit(0))
+        room = F.greatest(F.col(start) + i + reach - low + 1, F.lit(0))
+        at = F.array_position(F.slice(words, low + 1, room), F.get(phrase, i)).cast("int")
+        return F.when(at > 0, low + at - 1).otherwise(nowhere)
+
+    return F.aggregate(F.sequence(F.lit(0), F.size(phrase) - 1), F.lit(-1), step) < nowhere
+
+
+def matches(docs: DataFrame, index: PositionalIndex, size: int, slack: int = 0, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(doc_id, start, length, phrase_id, exact) of every occurrence of every phrase of up to ``size`` words.
+
+    With ``slack``, also those with other words put in between (``exact`` false; see ``in_order``).
+    """
+    possible = stored(candidates(index, slack), "candidates")
     involved = stored(possible.select("doc_id").distinct(), "involved")
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(small(involved), "doc_id")
     words = stored(texts.select("doc_id", words_of("text").alias("words")), "involved-words")
     both = possible.join(small(index.lookups.select("phrase_id", "phrase")), "phrase_id").join(words, "doc_id")
+    exact = F.col("start") >= 0
     for i in range(size):
         expected = F.get("phrase", F.lit(i))
-        both = both.where(expected.isNull() | (F.get("words", F.col("start") + i) == expected))
-    return both.select("doc_id", "start", F.size("phrase").alias("length"), "phrase_id")
+        exact = exact & (expected.isNull() | F.coalesce(F.get("words", F.col("start") + i) == expected, F.lit(False)))
+    found = both.where(exact | in_order("words", "phrase", "start", slack) if slack else exact)
+    return found.select("doc_id", "start", F.size("phrase").alias("length"), "phrase_id", exact.alias("exact"))
 
 
 def contamination(
-    docs: DataFrame, benchmark: DataFrame, size: int = 10, doc_id: str = "doc_id", text: str = "text",
+    docs: DataFrame, benchmark: DataFrame, size: int = 10, slack: int = 0, doc_id: str = "doc_id", text: str = "text",
     item_id: str = "item_id", item_text: str = "text",
 ) -> DataFrame:
-    """(doc_id, n_words, n_hit, items) of every document with a non-NULL id.
+    """(doc_id, n_words, n_hit, items, near_items) of every document with a non-NULL id.
 
     ``n_hit`` counts the words inside any occurrence of ``size`` consecutive words of an
     item (of a shorter item: all of it); ``items`` lists the ids of the items, as sorted
-    strings.  Texts that are NULL or without words match nothing.  Ids must be unique.
+    strings.  ``near_items`` lists further items that occur only with other words put in
+    between, which shift a word by up to ``slack``; without slack there are none.
+    Texts that are NULL or without words match nothing.  Ids must be unique.
     """
     docs = docs.where(F.col(doc_id).isNotNull())
     phrases = stored(phrases_of(benchmark.where(F.col(item_id).isNotNull()), size, item_id, item_text), "phrases")
     index = build_index(docs, phrases, doc_id, text)
-    matches = stored(exact_matches(docs, index, size, doc_id, text), "matches")
+    found = stored(matches(docs, index, size, slack, doc_id, text), "matches")
     before = Window.partitionBy("doc_id").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
     end = F.col("start") + F.col("length")
     fresh = F.greatest(F.lit(0), end - F.greatest("start", F.coalesce(F.max(end).over(before), F.lit(0))))
-    hit = matches.select("doc_id", fresh.alias("fresh")).groupBy("doc_id").agg(F.sum("fresh").alias("n_hit"))
-    items = matches.select("doc_id", "phrase_id").distinct().join(phrases.select("phrase_id", "item"), "phrase_id")
-    items = items.groupBy("doc_id").agg(F.array_sort(F.collect_set("item")).alias("items"))
-    out = index.lengths().join(hit.join(items, "doc_id"), "doc_id", "left")
-    return out.select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+    hit = found.where("exact").select("doc_id", fresh.alias("fresh")).groupBy("doc_id").agg(F.sum("fresh").alias("n_hit"))
+    held = found.groupBy("doc_id", "phrase_id").agg(F.max("exact").alias("exact")).join(phrases.select("phrase_id", "item"), "phrase_id")
+    named = lambda exact: F.array_sort(F.collect_set(F.when(F.col("exact") == exact, F.col("item"))))
+    items = held.groupBy("doc_id").agg(named(True).alias("items"), named(False).alias("near"))
+    items = items.select("doc_id", "items", F.array_except("near", "items").alias("near_items"))
+    out = index.lengths().join(items.join(hit, "doc_id", "left"), "doc_id", "left")
+    listed = lambda c: F.coalesce(c, F.array().cast("array<string>")).alias(c)
+    return out.select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"), listed("items"), listed("near_items"))

@@ -73,11 +73,14 @@ def pack_documents_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str
 
 
 def benchmark_leaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much of every document lies in passages of ten words or more of benchmark items, and of how many items."""
-    found = decontamination.contamination(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+    """How much of every document lies in passages of ten words or more of benchmark items, and of how many items.
+
+    ``near_items`` names the items it holds only with other words put in, at most three within ten."""
+    found = decontamination.contamination(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), slack=3)
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        F.array_join("near_items", ",").alias("near_items"))
 
 
 def secrets_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,19 +1,21 @@
-"""Exact k-nearest-neighbour classification without emitting all pairs.
-
-Train rows are hashed into B blocks and query rows into T chunks, with B and T
-chosen so each block and chunk holds at most ``block_rows`` rows.  Each train
-row is copied to the T chunks and each query row to the B blocks, and every
-(chunk, block) cell is one ``cogroup`` task that computes its query-by-block
-distance matrix with NumPy and keeps only each query's k best candidates.  A
-query then has at most B * k candidates, from which a per-query window keeps
-the global k best.  Groups are bounded by ``block_rows`` whatever the data
-size, and no query-by-train pair is ever materialised as a row.
+"""Exact k-nearest-neighbour classification with an index of balls.
+
+Up to ``MAX_BALLS`` train rows, drawn by a hash, are centres; every train row belongs to
+the nearest one, and a ball's radius reaches its farthest row.  A query is first compared
+with the rows of its own ball.  The k-th distance found there rules out every ball whose
+surface lies farther away, and only the others are searched as well.
+
+Queries with the same home ball travel together, in chunks of at most about
+``block_rows``, and balls with more rows are dealt to several blocks.  Each chunk and
+block that must meet are one task's group, which keeps k candidates per query: no pair of
+query and train row is ever a row of a table.
 """
 
 from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,63 +23,120 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import written_once
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+MAX_BALLS = 4096
+CELL = ["_home", "_chunk", "_ball", "_block"]
+
+
+def _squares(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Squared distances between the rows of ``a`` and ``b``, and for each row of ``a`` a bound of their rounding error."""
+    aa, bb = (a * a).sum(axis=1), (b * b).sum(axis=1)
+    error = 4e-16 * (a.shape[1] + 4) * (aa + bb.max(initial=0.0))
+    return aa[:, None] + bb[None, :] - 2.0 * (a @ b.T), error
+
+
+def _kinds(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+
+
+def place_in_balls(rows: DataFrame, features: list[str], centres: np.ndarray) -> DataFrame:
+    """Add ``_home``, the number of the nearest centre, and ``_away``, the distance to it."""
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x = batch[features].to_numpy(np.float64)
+            near = [_squares(x[s : s + 1024], centres)[0].argmin(axis=1) for s in range(0, len(x), 1024)]
+            home = np.concatenate(near) if near else np.empty(0, np.int64)
+            yield batch.assign(_home=home, _away=np.sqrt(((x - centres[home]) ** 2).sum(axis=1)))
+
+    return rows.mapInPandas(place, _kinds(rows) + ", _home long, _away double")
+
+
+def balls_within(queries: DataFrame, features: list[str], centres: np.ndarray, radius: np.ndarray) -> DataFrame:
+    """Add ``_others``: the balls, home aside, that may hold a row within ``_limit`` of the query; a radius below 0 marks an empty ball."""
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x, home = batch[features].to_numpy(np.float64), batch["_home"].to_numpy()
+            limit = batch["_limit"].to_numpy(np.float64) * (1 + 1e-12)
+            others = []
+            for s in range(0, len(x), 1024):
+                square, error = _squares(x[s : s + 1024], centres)
+                gap = np.sqrt(np.maximum(square - error[:, None], 0.0)) - radius * (1 + 1e-12)
+                near = (gap <= limit[s : s + 1024, None]) & (radius >= 0)
+                near[np.arange(len(near)), home[s : s + 1024]] = False
+                others += [np.flatnonzero(row) for row in near]
+            yield batch.assign(_others=pd.Series(others, index=batch.index, dtype=object))
+
+    return queries.mapInPandas(choose, _kinds(queries) + ", _others array<long>")
+
+
+def _search(asks: DataFrame, blocks: DataFrame, sizes: DataFrame, features: list[str], k: int) -> DataFrame:
+    """(qid, nid, dist, nlabel): the k nearest rows in each block of ball ``_ball`` for every row of ``asks``."""
+
+    def nearest(q: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
+        xq, xt = q[features].to_numpy(np.float64), t[features].to_numpy(np.float64)
+        qid, nid, label = q["qid"].to_numpy(), t["nid"].to_numpy(), t["nlabel"].to_numpy()
+        found = []
+        for s in range(0, len(q) if len(t) else 0, 256):
+            square, error = _squares(xq[s : s + 256], xt)
+            last = min(k, len(t)) - 1
+            cut = np.partition(square, last, axis=1)[:, last] + 2 * error
+            for r, row in enumerate(square):
+                near = np.flatnonzero(row <= cut[r])  # all that could be among the k best, ties included
+                exact = np.sqrt(((xt[near] - xq[s + r]) ** 2).sum(axis=1))
+                best = np.lexsort((nid[near], exact))[:k]
+                found.append((np.full(len(best), qid[s + r]), nid[near[best]], exact[best], label[near[best]]))
+        columns = [np.concatenate(c) for c in zip(*found)] or [[]] * 4
+        return pd.DataFrame(dict(zip(("qid", "nid", "dist", "nlabel"), columns)))
+
+    # New columns of the same names: both sides of the cogroup come from ``asks``.
+    pairs = asks.select(*(F.col(c).alias(c) for c in ("_home", "_chunk", "_ball"))).distinct()
+    asked = asks.join(F.broadcast(sizes), "_ball").withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    cells = asked.select(*CELL, "qid", *features).groupBy(*CELL)
+    return cells.cogroup(blocks.join(pairs, "_ball").groupBy(*CELL)).applyInPandas(nearest, "qid long, nid long, dist double, nlabel double")
+
 
 def nearest_neighbours(
     train: DataFrame, queries: DataFrame, features: list[str], key: str, label: str, k: int = 4, block_rows: int = 20000
 ) -> DataFrame:
-    """(query key, neighbour key, distance, neighbour label, rank) for the k
-    nearest train rows of every query by Euclidean distance, ties by smaller
-    neighbour key."""
-    n_train, n_query = train.count(), queries.count()
-    nb = max(1, math.ceil(n_train / block_rows))
-    nt = max(1, math.ceil(n_query / block_rows))
-    tr = train.select(
-        F.col(key).alias("nid"), F.col(label).cast("double").alias("nlabel"), *features,
-        F.pmod(F.xxhash64(F.col(key)), F.lit(nb)).alias("_b"),
-        F.explode(F.sequence(F.lit(0), F.lit(nt - 1))).alias("_t"),
-    )
-    qs = queries.select(
-        F.col(key).alias("qid"), *features,
-        F.pmod(F.xxhash64(F.col(key)), F.lit(nt)).alias("_t"),
-        F.explode(F.sequence(F.lit(0), F.lit(nb - 1))).alias("_b"),
-    )
+    """(qid, nid, dist, nlabel, rank): query key, neighbour key, distance, neighbour
+    label and rank for the k nearest train rows of every query by Euclidean distance,
+    ties by smaller neighbour key."""
+    spark = train.sparkSession
+    x = [F.col(f).cast("double").alias(f) for f in features]
+    n_balls = min(MAX_BALLS, max(1, math.ceil(train.count() / block_rows)))
+    drawn = train.select(key, *x).orderBy(F.xxhash64(F.lit(1), F.col(key)), key).limit(n_balls).collect()
+    centres = np.array([[r[f] for f in features] for r in drawn] or [[0.0] * len(features)])
 
-    def cell(q: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
-        if len(q) == 0 or len(t) == 0:
-            return pd.DataFrame({"qid": [], "nid": [], "dist": [], "nlabel": []})
-        xq = q[features].to_numpy(np.float64)
-        xt = t[features].to_numpy(np.float64)
-        nid = t["nid"].to_numpy()
-        nlab = t["nlabel"].to_numpy()
-        tt = (xt * xt).sum(axis=1)
-        out_q, out_n, out_d, out_l = [], [], [], []
-        kk = min(k, len(t))
-        for s in range(0, len(q), 256):
-            a = xq[s:s + 256]
-            dist = np.maximum((a * a).sum(axis=1)[:, None] + tt[None, :] - 2.0 * (a @ xt.T), 0.0)
-            for r in range(len(a)):
-                row = dist[r]
-                # Keep every candidate that could be among the k best, ties included.
-                part = np.argpartition(row, kk - 1)[:kk] if kk < len(row) else np.arange(len(row))
-                cut = row[part].max()
-                cand = np.nonzero(row <= cut)[0]
-                order = np.lexsort((nid[cand], row[cand]))[:kk]
-                pick = cand[order]
-                out_q.extend([q["qid"].iat[s + r]] * len(pick))
-                out_n.extend(nid[pick])
-                out_d.extend(np.sqrt(row[pick]))
-                out_l.extend(nlab[pick])
-        return pd.DataFrame({"qid": out_q, "nid": out_n, "dist": out_d, "nlabel": out_l})
-
-    cand = (
-        qs.groupBy("_t", "_b")
-        .cogroup(tr.groupBy("_t", "_b"))
-        .applyInPandas(cell, "qid long, nid long, dist double, nlabel double")
-    )
-    w = Window.partitionBy("qid").orderBy("dist", "nid")
-    return cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(k))
+    rows = train.select(F.col(key).alias("nid"), F.col(label).cast("double").alias("nlabel"), *x)
+    rows = written_once(place_in_balls(rows, features, centres), "neighbour-balls")
+    radius, blocks_in = np.full(len(centres), -1.0), []
+    for r in rows.groupBy("_home").agg(F.max("_away").alias("radius"), F.count("*").alias("n")).collect():  # a row per ball
+        radius[r["_home"]] = r["radius"]
+        blocks_in.append((r["_home"], math.ceil(r["n"] / block_rows)))
+    sizes = spark.createDataFrame(blocks_in, "_ball long, _blocks int")
+    blocks = rows.withColumnRenamed("_home", "_ball").join(F.broadcast(sizes), "_ball").select(
+        "_ball", F.pmod(F.xxhash64("nid"), F.col("_blocks")).cast("int").alias("_block"), "nid", "nlabel", *features)
+
+    asks = written_once(place_in_balls(queries.select(F.col(key).alias("qid"), *x), features, centres), "neighbour-queries")
+    chunks = asks.groupBy("_home").agg(F.ceil(F.count("*") / block_rows).alias("_chunks"))  # a row per ball
+    asks = asks.join(F.broadcast(chunks), "_home").select(
+        "qid", *features, "_home", F.pmod(F.xxhash64("qid"), F.col("_chunks")).alias("_chunk"))
+    best = Window.partitionBy("qid").orderBy("dist", "nid")
+    ranked = lambda found: found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    at_home = ranked(_search(asks.withColumn("_ball", F.col("_home")), blocks, sizes, features, k))
+    if len(centres) == 1:
+        return at_home
+    at_home = written_once(at_home, "neighbours-at-home")
+    limits = at_home.where(F.col("rank") == k).select("qid", F.col("dist").alias("_limit"))
+    limited = asks.join(limits, "qid", "left").fillna(math.inf, ["_limit"])  # too few rows at home: look everywhere
+    further = balls_within(limited, features, centres, radius).withColumn("_ball", F.explode("_others"))
+    further = written_once(further.select("qid", *features, "_home", "_chunk", "_ball"), "neighbour-visits")
+    return ranked(at_home.drop("rank").union(_search(further, blocks, sizes, features, k)))
 
 
 def knn_vote(neighbours: DataFrame) -> DataFrame:

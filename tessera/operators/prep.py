@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import label_name, seeded_order, seeded_unit
-from tessera.operators.ranking import exact_quantiles, global_rank, hash_bucket, range_bucket
+from tessera.operators.ranking import exact_quantiles, global_rank, hash_bucket, ordered_rank
 
 
 def random_split(df: DataFrame, key: str, weights: tuple[float, float] = (0.8, 0.2), seed: int = 42) -> DataFrame:
@@ -50,7 +50,7 @@ def percent_slices(df: DataFrame, key: str, share: float = 0.9) -> DataFrame:
     """
     n = df.count()
     m = math.floor(share * n + 0.5)
-    ranked = global_rank(df, range_bucket(df, key), [F.col(key)], "_pos")
+    ranked = ordered_rank(df, [key], "_pos")
     head = ranked.where(F.col("_pos") < F.lit(m)).withColumn("slice", F.lit("head"))
     tail = ranked.where(F.col("_pos") >= F.lit(n - m)).withColumn("slice", F.lit("tail"))
     return head.unionByName(tail).drop("_pos")

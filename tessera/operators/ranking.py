@@ -1,11 +1,12 @@
 """Exact global ranks and prefix sums without a single-partition window.
 
 A window with ``orderBy`` and no ``partitionBy`` moves every row to one task.
-These helpers rank rows instead by a coarse, order-preserving bucket: bucket
-sizes are counted (one small row per bucket), each bucket's offset is a
-running total over that small table, and rows are numbered inside their own
-bucket in parallel.  Bucket counts are bounded by ``BUCKETS`` whatever the
-data size, so the offset table is broadcast-safe.
+These helpers cut the order into stretches instead: the stretches' sizes are
+counted (one small row each), a stretch's offset is a running total over that
+small table, and rows are numbered inside their own stretch in parallel.
+Stretches are ranges of sampled bounds, or buckets of a hash, which is spread
+evenly already.  Their number does not depend on the data's size, so the offset
+table is broadcast-safe.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 1 << 14
+from tessera.session import written_once
 
 
 def hash_bucket(h: Column, bits: int = 14) -> Column:
@@ -21,17 +22,27 @@ def hash_bucket(h: Column, bits: int = 14) -> Column:
     return F.shiftright(h, 64 - bits)
 
 
-def range_bucket(df: DataFrame, c: str, buckets: int = BUCKETS) -> Column:
-    """Equal-width bucket of a numeric column between its minimum and maximum.
+def ordered_rank(df: DataFrame, order: list[str], name: str = "rank") -> DataFrame:
+    """Add a 0-based rank of every row in ``order``, which should end with a unique key.
 
-    One aggregate pass finds the range; the bucket is a monotone function of
-    the value, so bucket order agrees with value order.
+    Rows are dealt to ranges of similar size, whose bounds Spark samples, so far-off values
+    fill no range of their own.  Written in order, a row's place within its range is known
+    without another shuffle; the ranges' sizes, a row each, give the rest.
     """
-    lo, hi = df.agg(F.min(c), F.max(c)).first()
-    if lo is None:
-        return F.lit(0)
-    width = (float(hi) - float(lo) + 1.0) / buckets
-    return F.floor((F.col(c).cast("double") - F.lit(float(lo))) / F.lit(width)).cast("long")
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ordered = written_once(ordered.withColumn("_at", F.monotonically_increasing_id()), "ordered-rows")
+    # The id holds the number of the range above its lower 33 bits and the place within it below.
+    placed = ordered.withColumn("_range", F.shiftright("_at", 33))
+    offsets = _running_totals(placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")), "_range", {"_n": "_offset"})
+    place = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.join(F.broadcast(offsets), "_range").withColumn(name, F.col("_offset") + place).drop("_range", "_at", "_offset")
+
+
+def _running_totals(sums: DataFrame, by: str, names: dict[str, str]) -> DataFrame:
+    """(by, names...): the total of each sum over all smaller ``by``; for tables of a row per range or bucket only."""
+    before = Window.orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+    return sums.select(by, *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(out) for c, out in names.items()])
 
 
 def global_rank(df: DataFrame, bucket: Column, order: list[Column], name: str = "rank") -> DataFrame:
@@ -56,34 +67,22 @@ def global_rank(df: DataFrame, bucket: Column, order: list[Column], name: str =
     )
 
 
-def prefix_sums(df: DataFrame, order_col: str, values: list[str], buckets: int = 1024) -> DataFrame:
+def prefix_sums(df: DataFrame, order_col: str, values: list[str]) -> DataFrame:
     """For rows that are distinct in ``order_col``, add ``before_<v>``: the sum
     of ``v`` over all rows with a smaller ``order_col``.
 
-    Buckets come from approximate quantiles of ``order_col`` (``buckets``
-    boundaries at most), so buckets hold similar row counts whatever the value
-    distribution.
+    Rows are summed within ranges of similar size, whose bounds Spark samples, and each
+    range starts from the total of those before it.
     """
-    qs = [i / buckets for i in range(1, buckets)]
-    bounds = df.agg(F.percentile_approx(order_col, qs, 10 * buckets)).first()[0]
-    if not bounds:
-        bucket = F.lit(0)
-    else:
-        edges = sorted(set(float(x) for x in bounds))
-        arr = F.array(*[F.lit(x) for x in edges])
-        # Number of edges strictly below the value: monotone in the value.
-        bucket = F.size(F.filter(arr, lambda e: e < F.col(order_col).cast("double")))
-    b = df.withColumn("_bucket", bucket)
-    totals = b.groupBy("_bucket").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
-    wb = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_bucket", *[F.coalesce(F.sum(f"_t_{v}").over(wb), F.lit(0)).alias(f"_o_{v}") for v in values]
-    )
-    wr = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    out = b.join(F.broadcast(offsets), "_bucket")
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    b = written_once(df.repartitionByRange(n, order_col).withColumn("_range", F.spark_partition_id()), "ranges")
+    totals = b.groupBy("_range").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    offsets = _running_totals(totals, "_range", {f"_t_{v}": f"_o_{v}" for v in values})
+    wr = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    out = b.join(F.broadcast(offsets), "_range")
     for v in values:
         out = out.withColumn(f"before_{v}", F.col(f"_o_{v}") + F.coalesce(F.sum(v).over(wr), F.lit(0)))
-    return out.drop("_bucket", *[f"_o_{v}" for v in values])
+    return out.drop("_range", *[f"_o_{v}" for v in values])
 
 
 def exact_quantiles(long: DataFrame, group: str, value: str, qs: list[float], buckets: int = 1024) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tessera.operators import linear as ls
 from tessera.operators import models as md
 from tessera.operators import prep
-from tessera.operators.neighbors import knn_vote, nearest_neighbours
+from tessera.operators.neighbors import balls_within, knn_vote, nearest_neighbours
 from tessera.plans import model_jobs as mj
 from tessera.plans import rain_jobs as rj
 from tessera.plans import steel_jobs as sj
@@ -96,20 +96,32 @@ def test_exact_split_and_folds(spark, small):
 
 
 def test_knn_matches_brute_force(spark):
-    # Made-up points on a coarse grid, so equal distances and repeated points occur.
+    # Made-up points on a coarse grid, so equal distances and repeated points occur, and 60 copies of one point.
     rng = np.random.default_rng(3)
-    pts = rng.integers(0, 4, size=(120, 3)).astype(float)
-    labels = rng.integers(0, 2, size=120).astype(float)
-    rows = [(i, float(labels[i]), *map(float, pts[i])) for i in range(120)]
+    pts = np.concatenate([rng.integers(0, 4, size=(60, 3)), np.full((60, 3), 9), rng.integers(0, 9, size=(30, 3))]).astype(float) + 1000
+    labels = rng.integers(0, 2, size=150).astype(float)
+    rows = [(i, float(labels[i]), *map(float, pts[i])) for i in range(150)]
     df = spark.createDataFrame(rows, "id long, y double, a double, b double, c double")
-    train, test = df.where("id < 90"), df.where("id >= 90")
-    got = {r["qid"]: r["predicted"] for r in knn_vote(
-        nearest_neighbours(train, test, ["a", "b", "c"], "id", "y", 4, block_rows=25)).collect()}
-    for q in range(90, 120):
-        d = ((pts[:90] - pts[q]) ** 2).sum(1)
-        order = sorted(range(90), key=lambda j: (d[j], j))[:4]
-        votes = labels[order].sum()
-        assert got[q] == (1.0 if votes * 2 > 4 else 0.0)
+    train, test = df.where("id < 120"), df.where("id >= 120")
+    for block_rows in (25, 1000):
+        found = nearest_neighbours(train, test, ["a", "b", "c"], "id", "y", 4, block_rows=block_rows)
+        got = {(r["qid"], r["rank"]): r["nid"] for r in found.collect()}
+        votes = {r["qid"]: r["predicted"] for r in knn_vote(found).collect()}
+        for q in range(120, 150):
+            d = ((pts[:120] - pts[q]) ** 2).sum(1)
+            order = sorted(range(120), key=lambda j: (d[j], j))[:4]
+            assert [got[q, i] for i in (1, 2, 3, 4)] == order
+            assert votes[q] == (1.0 if labels[order].sum() * 2 > 4 else 0.0)
+    assert nearest_neighbours(train.limit(0), test, ["a", "b", "c"], "id", "y").count() == 0
+
+
+def test_queries_visit_only_balls_within_reach(spark):
+    centres = np.array([[0.0, 0.0], [10.0, 0.0], [0.0, 50.0], [3.0, 3.0]])
+    # Made-up queries: one far from all other balls, one that reaches the second, one without a limit.
+    rows = [(1, 0.5, 0.0, 0, 1.0), (2, 4.0, 0.0, 0, 4.5), (3, 0.0, 0.0, 0, math.inf)]
+    df = spark.createDataFrame(rows, "qid long, a double, b double, _home long, _limit double")
+    out = balls_within(df, ["a", "b"], centres, np.array([2.0, 2.0, 5.0, -1.0])).collect()
+    assert {r["qid"]: r["_others"] for r in out} == {1: [], 2: [1], 3: [1, 2]}
 
 
 def test_logistic_l2_is_the_penalised_optimum(spark, small):

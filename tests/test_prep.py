@@ -5,7 +5,7 @@ import math
 import numpy as np
 
 from tessera.operators import prep
-from tessera.operators.ranking import exact_quantiles, global_rank, hash_bucket
+from tessera.operators.ranking import exact_quantiles, global_rank, hash_bucket, ordered_rank, prefix_sums
 
 
 def test_exact_quantiles_match_numpy(spark):
@@ -34,6 +34,16 @@ def test_global_rank_is_a_permutation(spark):
     assert by_pos == sorted(by_pos)
 
 
+def test_ranks_and_sums_with_a_far_off_value(spark):
+    # Made-up keys: 999 close together, two far off, one NULL.
+    keys = [None, -(10**17), *range(5, 1004), 10**17]
+    df = spark.createDataFrame([(k, i % 7) for i, k in enumerate(keys)], "k long, v long").repartition(5)
+    assert {r["k"]: r["pos"] for r in ordered_rank(df, ["k"], "pos").collect()} == {k: i for i, k in enumerate(keys)}
+    want = {k: sum(i % 7 for i in range(n)) for n, k in enumerate(keys)}
+    assert {r["k"]: r["before_v"] for r in prefix_sums(df, "k", ["v"]).collect()} == want
+    assert ordered_rank(df.limit(0), ["k"]).count() == 0
+
+
 def test_random_split_ignores_partitioning(spark):
     df = spark.range(0, 2000).withColumnRenamed("id", "student_id")
     a = {r["student_id"]: r["split"] for r in prep.random_split(df, "student_id").collect()}

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.metrics import roc_auc
+from tessera.session import written_once
 
 PLACEMENT_FEATURES = ["avg_score", "attendance_pct"]
 PLACEMENT_LABEL = "is_placed"
@@ -162,15 +163,13 @@ def demand_pipeline(complete: DataFrame) -> Pipeline:
 
 
 def demand_model(master: DataFrame) -> tuple[PipelineModel | None, DataFrame]:
-    """Fit the demand model on a seeded 80% of complete master rows; report test RMSE."""
+    """Fit the demand model on a seeded 80% of complete master rows; report test RMSE.
+
+    Levels, fit and test read one written table of the needed columns, so the master is built once.
+    """
     d = complete_rows(master, DEMAND_COLUMNS).withColumn("humidity", F.col("humidity").cast("double"))
-    train, test = (side.select(*DEMAND_COLUMNS) for side in seeded_split(d))  # drawn on whole rows
-    train = train.cache()
-    model = demand_pipeline(d).fit(train)
-    pred = model.transform(test)
-    err = F.col("prediction") - F.col("energy_kwh")
-    rmse = pred.agg(F.count(F.lit(1)).alias("test_rows"), F.sqrt(F.avg(err * err)).alias("rmse"))
-    out = train.agg(F.count(F.lit(1)).alias("train_rows")).crossJoin(rmse).select(
-        F.col("train_rows").cast("bigint"), F.col("test_rows").cast("bigint"), F.col("rmse").cast("double")
-    )
-    return model, out
+    d = written_once(d.select(*DEMAND_COLUMNS, (row_draw(d) < 0.8).alias("for_train")), "demand-rows")  # drawn on whole rows
+    model = demand_pipeline(d).fit(d.where("for_train"))
+    error = F.when(~F.col("for_train"), F.col("prediction") - F.col("energy_kwh"))
+    return model, model.transform(d).agg(
+        F.count_if("for_train").alias("train_rows"), F.count_if(~F.col("for_train")).alias("test_rows"), F.sqrt(F.avg(error * error)).alias("rmse"))

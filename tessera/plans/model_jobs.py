@@ -19,6 +19,7 @@ from tessera.operators import models as md
 from tessera.plans.education_jobs import student_master_frame
 from tessera.plans.energy_jobs import energy_master_frame
 from tessera.session import checkpoint_root, path_exists, scratch_path
+from tessera.sources.model_store import publish
 from tessera.sources.schemas import PLACEMENT_REQUESTS
 from tessera.sources.tables import read_table, table_path
 from tessera.streaming import scoring
@@ -65,7 +66,9 @@ def score_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def demand_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, report = md.demand_model(energy_master_frame(spark, tables_dir))
+    """Fit the demand model on the energy master, publish it as a pipeline, and report it."""
+    model, report = md.demand_model(energy_master_frame(spark, tables_dir))
+    publish(spark, model_dir(spark, tables_dir, "demand"), model.save)
     return report
 
 

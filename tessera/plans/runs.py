@@ -20,45 +20,48 @@ from tessera.session import scratch_path
 from tessera.sources import formats
 from tessera.sources.tables import read_tables
 
+# Each gives what the single report of the same name gives.
 EDUCATION_REPORTS = {
-    "major_performance": """
-        SELECT major, ROUND(AVG(CAST(score AS DECIMAL(24, 6))), 2) AS avg_score,
-               ROUND(AVG(CAST(attendance_pct AS DECIMAL(24, 2))), 2) AS avg_attendance
-        FROM academic_records GROUP BY major""",
     "attendance_by_major": """
-        SELECT major, ROUND(AVG(CAST(attendance_pct AS DECIMAL(24, 2))), 2) AS avg_attendance
-        FROM academic_records GROUP BY major ORDER BY avg_attendance DESC NULLS LAST, major""",
+        SELECT major, CAST(ROUND(AVG(CAST(attendance_pct AS DECIMAL(24, 2))), 2) AS DOUBLE) AS avg_attendance
+        FROM academic_records GROUP BY major ORDER BY avg_attendance DESC NULLS LAST, major NULLS LAST""",
     "subject_performance": """
         SELECT subject, MAX(score) AS max_score, MIN(score) AS min_score,
-               ROUND(AVG(CAST(score AS DECIMAL(24, 6))), 2) AS avg_score
+               CAST(ROUND(AVG(CAST(score AS DECIMAL(24, 6))), 2) AS DOUBLE) AS avg_score
         FROM academic_records GROUP BY subject""",
     "placement_trends": """
         SELECT major, COUNT(*) AS total_students, SUM(is_placed) AS placed_students,
-               ROUND(AVG(CAST(package_lpa AS DECIMAL(24, 6))), 2) AS avg_package
+               CAST(ROUND(AVG(CAST(package_lpa AS DECIMAL(24, 6))), 2) AS DOUBLE) AS avg_package
         FROM academic_placements GROUP BY major""",
     "semester_report": """
-        SELECT semester, ROUND(AVG(CAST(score AS DECIMAL(24, 6))), 2) AS avg_semester_score, COUNT(*) AS exams_taken
+        SELECT semester, CAST(ROUND(AVG(CAST(score AS DECIMAL(24, 6))), 2) AS DOUBLE) AS avg_semester_score,
+               COUNT(*) AS exams_taken
         FROM academic_records GROUP BY semester""",
+    "top_students": """
+        SELECT name, major, CAST(ROUND(AVG(CAST(score AS DECIMAL(24, 6))), 2) AS DOUBLE) AS overall_avg
+        FROM academic_records GROUP BY name, major
+        ORDER BY overall_avg DESC NULLS LAST, name NULLS LAST, major NULLS LAST LIMIT 3""",
 }
 
+_KWH = "CAST(ROUND(SUM(CAST(energy_kwh AS DECIMAL(18, 3))), 2) AS DOUBLE)"
+# Readings without a time form an hour and a month of their own, so the parts add up to the whole.
 ENERGY_REPORTS = {
-    "hourly_consumption": """
-        SELECT HOUR(timestamp) AS hour, ROUND(SUM(CAST(energy_kwh AS DECIMAL(18, 3))), 2) AS total_kwh
-        FROM enriched_readings WHERE timestamp IS NOT NULL GROUP BY HOUR(timestamp) ORDER BY hour""",
-    "region_usage": """
-        SELECT region, ROUND(SUM(CAST(energy_kwh AS DECIMAL(18, 3))), 2) AS total_kwh
-        FROM enriched_readings GROUP BY region ORDER BY total_kwh DESC NULLS LAST, region""",
-    "category_usage": """
-        SELECT category, COUNT(DISTINCT consumer_id) AS consumers,
-               ROUND(SUM(CAST(energy_kwh AS DECIMAL(18, 3))), 2) AS total_kwh
+    "hourly_consumption": f"""
+        SELECT HOUR(timestamp) AS hour_of_day, {_KWH} AS total_consumption
+        FROM enriched_readings GROUP BY HOUR(timestamp) ORDER BY hour_of_day""",
+    "region_usage": f"""
+        SELECT region, {_KWH} AS total_usage
+        FROM enriched_readings GROUP BY region ORDER BY total_usage DESC NULLS LAST, region NULLS LAST""",
+    "category_usage": f"""
+        SELECT category, COUNT(DISTINCT consumer_id) AS total_consumers, {_KWH} AS total_usage
         FROM enriched_readings GROUP BY category""",
-    "monthly_consumption": """
-        SELECT MONTH(timestamp) AS month, ROUND(SUM(CAST(energy_kwh AS DECIMAL(18, 3))), 2) AS total_kwh
-        FROM enriched_readings WHERE timestamp IS NOT NULL GROUP BY MONTH(timestamp) ORDER BY month""",
-    "peak_hours": """
-        SELECT HOUR(timestamp) AS hour, ROUND(SUM(CAST(energy_kwh AS DECIMAL(18, 3))), 2) AS total_kwh
-        FROM enriched_readings WHERE timestamp IS NOT NULL GROUP BY HOUR(timestamp)
-        ORDER BY total_kwh DESC, hour LIMIT 2""",
+    "monthly_consumption": f"""
+        SELECT MONTH(timestamp) AS month, {_KWH} AS monthly_usage
+        FROM enriched_readings GROUP BY MONTH(timestamp) ORDER BY month""",
+    "peak_hours": f"""
+        SELECT HOUR(timestamp) AS peak_hour, {_KWH} AS demand
+        FROM enriched_readings GROUP BY HOUR(timestamp)
+        ORDER BY demand DESC NULLS LAST, peak_hour NULLS LAST LIMIT 2""",
 }
 
 
@@ -78,6 +81,7 @@ def education_run(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFra
     steps.append(_step(spark, "academic_records", records, out_dir))
     records = spark.read.parquet(os.path.join(out_dir, "academic_records"))
     placed = ed.academic_placements(records, t["placements"])
+    steps.append(_step(spark, "major_performance", ed.major_performance(records), out_dir))
     records.createOrReplaceTempView("academic_records")
     placed.createOrReplaceTempView("academic_placements")
     for name, sql in EDUCATION_REPORTS.items():

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tessera.operators import linear as ls
@@ -13,6 +14,7 @@ from tessera.operators.neighbors import balls_within, knn_vote, nearest_neighbou
 from tessera.plans import model_jobs as mj
 from tessera.plans import rain_jobs as rj
 from tessera.plans import steel_jobs as sj
+from tessera.sources.model_store import latest
 
 
 def _np(df, cols):
@@ -198,9 +200,13 @@ def test_demand_model_rows_add_up(spark, small):
     from tessera.plans.energy_jobs import energy_master_frame
 
     row = mj.demand_model_job(spark, small).first()
-    complete = md.complete_rows(energy_master_frame(spark, small), md.DEMAND_COLUMNS).count()
-    assert row["train_rows"] + row["test_rows"] == complete
-    assert row["rmse"] >= 0
+    complete = md.complete_rows(energy_master_frame(spark, small), md.DEMAND_COLUMNS)
+    assert row["train_rows"] + row["test_rows"] == complete.count()
+    test = complete.withColumn("humidity", F.col("humidity").cast("double"))
+    test = test.where(md.row_draw(test) >= 0.8)
+    saved = PipelineModel.load(latest(spark, mj.model_dir(spark, small, "demand")))
+    error = np.array([r["prediction"] - r["energy_kwh"] for r in saved.transform(test).collect()])
+    assert len(error) == row["test_rows"] and math.isclose(row["rmse"], math.sqrt((error**2).mean()), rel_tol=1e-9)
 
 
 @pytest.mark.parametrize("job", [sj.forest_regression_job])

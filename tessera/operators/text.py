@@ -10,6 +10,9 @@ the documents.
 
 from __future__ import annotations
 
+import json
+import zlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,12 +86,17 @@ def vocabulary_lists(vocab: DataFrame) -> list[str]:
 
 
 def encode_column(tok: Column, words: list[str], length: int = SEQUENCE_LENGTH) -> Column:
-    """First ``length`` tokens as ids (1 when unknown), zero-padded on the right."""
-    lookup = F.map_from_arrays(
-        F.array(*[F.lit(w) for w in words[2:]]), F.array(*[F.lit(i) for i in range(2, len(words))])
-    )
+    """First ``length`` tokens as ids (1 when unknown), zero-padded on the right.
+
+    Spark searches a map entry by entry, so the vocabulary is dealt by checksum to maps of a few words each.
+    """
+    n = max(1, len(words) // 2)
+    shelves: list[dict[str, int]] = [{} for _ in range(n)]
+    for i, word in enumerate(words[2:], start=2):
+        shelves[zlib.crc32(word.encode()) % n][word] = i
+    lookup = F.from_json(F.lit(json.dumps(shelves)), "array<map<string, int>>")  # a constant, read once when planning
     head = F.coalesce(F.slice(tok, 1, length), F.array().cast("array<string>"))
-    ids = F.transform(head, lambda t: F.coalesce(F.element_at(lookup, t), F.lit(1)))
+    ids = F.transform(head, lambda t: F.coalesce(F.element_at(F.get(lookup, F.crc32(t) % n), t), F.lit(1)))
     return F.concat(ids, F.array_repeat(F.lit(0), F.lit(length) - F.size(ids))).cast("array<int>")
 
 

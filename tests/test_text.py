@@ -1,8 +1,10 @@
 """Tokens, vocabulary, sequences, subwords, the review network and its attributions."""
 
 import math
+import tracemalloc
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import embedding_net as net
@@ -182,3 +184,18 @@ def test_training_history_and_attributions(spark, small):
     assert all(0.0 <= r["normalized"] <= 1.0 for r in norm)
     top = tx.top_tokens(tj.attributions(spark, small)).collect()
     assert max(r["rank"] for r in top) <= 5
+
+
+@pytest.mark.parametrize("step", ["probabilities", "attributions"])
+def test_memory_of_the_network_does_not_grow_with_the_batch(step):
+    cfg = net.NetConfig()
+    p = net.unpack(net.init_params(cfg), cfg)
+    ids = np.random.default_rng(2).integers(0, cfg.vocab, (4000, 50))
+    y = np.arange(4000) % cfg.classes
+    run = {"probabilities": lambda i, _: net.forward(i, p), "attributions": lambda i, c: net.path_attributions(i, c, p, np.linspace(0, 1, 51))}[step]
+    tracemalloc.start()
+    whole = run(ids, y)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6
+    assert np.allclose(whole[3990:], run(ids[3990:], y[3990:]))

@@ -61,9 +61,9 @@ def master_rows(students: DataFrame, totals: DataFrame, attendance: DataFrame, p
         F.when(F.col("score_count") > 0, F.round(F.col("score_sum") / F.col("score_count"), 2)).cast("double").alias("avg_score"),
     )
     return (
-        students.join(avg, "student_id", "left")
-        .join(attendance, "student_id", "left")
-        .join(placements, "student_id", "left")
+        students.join(avg.hint("merge"), "student_id", "left")
+        .join(attendance.hint("merge"), "student_id", "left")
+        .join(placements.hint("merge"), "student_id", "left")
         .fillna(PLACEMENT_DEFAULTS)
         .withColumn("attendance_pct", attendance_pct("attended_classes", "total_classes"))
         .select(*MASTER_COLUMNS)
@@ -88,7 +88,7 @@ def apply_batch(
         pdir = os.path.join(root, f"v{prev}")
         old_totals = spark.read.parquet(os.path.join(pdir, "totals"))
         totals = merge_totals(old_totals, new)
-        changed = new.select("student_id").distinct()
+        changed = new.select("student_id").distinct().hint("merge")  # a batch may touch every student
         old_master = spark.read.parquet(os.path.join(pdir, "master"))
         kept = old_master.join(changed, "student_id", "left_anti")
         fresh = master_rows(students.join(changed, "student_id", "left_semi"), totals, attendance, placements)

@@ -8,6 +8,8 @@ from pyspark.sql import Window
 from tessera.plans import education_jobs as edj
 from tessera.plans import energy_jobs as enj
 from tessera.plans import stream_jobs as stj
+from tessera.sources.tables import read_tables
+from tessera.streaming import student_master as sm
 
 
 def test_streaming_energy_master_equals_batch(spark, small, tmp_path):
@@ -75,3 +77,9 @@ def test_hourly_load_starts_with_an_empty_file_and_counts_undated_copies_once(sp
     assert once == want and len(once) > 100
     undated.coalesce(1).write.mode("append").parquet(folder)
     assert run() == once
+
+
+def test_no_student_table_is_sent_through_the_driver(spark, small):
+    t = read_tables(spark, small, ["students", "scores", "attendance", "placements"])
+    master = sm.master_rows(t["students"], sm.batch_totals(t["scores"]), t["attendance"], t["placements"])
+    assert "Broadcast" not in master._jdf.queryExecution().executedPlan().toString()

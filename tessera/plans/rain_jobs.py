@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -38,6 +39,7 @@ NEIGHBOURS = 4
 C = 1.0
 RFF_DIM = 300
 RFF_SEED = 7
+RFF_ROWS = 1000  # rows whose features a worker holds at a time
 
 
 def modelling_table(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
@@ -96,6 +98,12 @@ def logistic_l2(d: DataFrame, feats: list[str]) -> DataFrame:
     )
 
 
+def smaller_batches(batches: Iterator[pd.DataFrame], rows: int = RFF_ROWS) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for lo in range(0, len(batch), rows):
+            yield batch[lo : lo + rows]
+
+
 def random_fourier(d: DataFrame, feats: list[str], gamma: float, dim: int = RFF_DIM, seed: int = RFF_SEED) -> DataFrame:
     """Random Fourier features z(x) = sqrt(2/D) cos(W x + b), W ~ N(0, 2 gamma),
     b ~ U(0, 2 pi): their inner products approximate exp(-gamma |x - y|^2)."""
@@ -105,7 +113,7 @@ def random_fourier(d: DataFrame, feats: list[str], gamma: float, dim: int = RFF_
     scale = math.sqrt(2.0 / dim)
 
     def run(batches):
-        for pdf in batches:
+        for pdf in smaller_batches(batches):
             z = scale * np.cos(pdf[feats].to_numpy(np.float64) @ W + b)
             yield pd.DataFrame({"obs_id": pdf["obs_id"].to_numpy(), "split": pdf["split"].to_numpy(),
                                 TARGET: pdf[TARGET].to_numpy(), "z": list(z)})

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -232,3 +233,10 @@ def test_numeric_table_dummies(spark, odd):
             hot = [c for c in nt.columns if c.startswith(col + "_") and r[c] == 1.0]
             assert hot == ([] if src[col] is None else [f"{col}_{src[col]}"])
         assert r["rain_today"] == {"Yes": 1.0, "No": 0.0}.get(src["rain_today"])
+
+
+def test_kernel_features_are_made_for_few_rows_at_a_time():
+    batch = pd.DataFrame({"obs_id": range(2500)})
+    pieces = list(rj.smaller_batches(iter([batch, batch[:10]])))
+    assert [len(p) for p in pieces] == [1000, 1000, 500, 10]
+    assert pd.concat(pieces).equals(pd.concat([batch, batch[:10]]))

@@ -2,9 +2,10 @@
 the student master table and the joins that feed the placement model.
 
 Every report takes DataFrames and returns a DataFrame.  Joins are equi-joins on
-``student_id``; Spark picks broadcast or sort-merge from table statistics and
-AQE re-plans at run time, so nothing here hints a strategy.  Partial
-aggregation runs map-side before each shuffle.
+``student_id`` and ask for a merge of sorted rows: these tables compress so well
+that Spark would take millions of students for a small table by its file size, and
+send all of them through the driver to every executor.  Partial aggregation runs
+map-side before each shuffle.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ def with_attendance_pct(attendance: DataFrame) -> DataFrame:
 def academic_records(students: DataFrame, scores: DataFrame, attendance: DataFrame) -> DataFrame:
     """One row per (student, exam row, attendance sheet), with attendance percentage."""
     return (
-        students.join(scores, "student_id", "inner")
-        .join(attendance, "student_id", "inner")
+        students.join(scores.hint("merge"), "student_id", "inner")
+        .join(attendance.hint("merge"), "student_id", "inner")
         .select(
             "student_id", "name", "major", "subject", "semester", "score",
             "total_classes", "attended_classes",
@@ -42,7 +43,7 @@ def academic_records(students: DataFrame, scores: DataFrame, attendance: DataFra
 
 def academic_placements(records: DataFrame, placements: DataFrame) -> DataFrame:
     """Each academic record joined to every placement row of its student."""
-    return records.join(placements, "student_id", "inner").select(
+    return records.join(placements.hint("merge"), "student_id", "inner").select(
         *records.columns, "company", "package_lpa", "is_placed"
     )
 
@@ -140,9 +141,9 @@ def student_profile(
     """Every student with mean score, attendance sheets and placement rows,
     NULL where absent: the student master before placement defaults."""
     return (
-        students.join(student_avg_score(scores), "student_id", "left")
-        .join(attendance, "student_id", "left")
-        .join(placements, "student_id", "left")
+        students.join(student_avg_score(scores).hint("merge"), "student_id", "left")
+        .join(attendance.hint("merge"), "student_id", "left")
+        .join(placements.hint("merge"), "student_id", "left")
         .select("student_id", "name", "major", "avg_score", "total_classes", "attended_classes",
                 "company", "package_lpa", "is_placed")
     )
@@ -166,9 +167,9 @@ def student_master(
     """
     avg = student_avg_score(scores)
     return (
-        students.join(avg, "student_id", "left")
-        .join(attendance, "student_id", "left")
-        .join(placements, "student_id", "left")
+        students.join(avg.hint("merge"), "student_id", "left")
+        .join(attendance.hint("merge"), "student_id", "left")
+        .join(placements.hint("merge"), "student_id", "left")
         .fillna(PLACEMENT_DEFAULTS)
         .withColumn("attendance_pct", attendance_pct("attended_classes", "total_classes"))
         .select(*MASTER_COLUMNS)

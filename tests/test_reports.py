@@ -70,3 +70,8 @@ def test_report_matches_sql(spark, request, name, which):
     got = [tuple(r) for r in job(spark, tables_dir).collect()]
     want = duck(tables_dir).execute(sql).fetchall()
     assert_same_rows(got, want)
+
+
+def test_records_are_joined_without_sending_a_table_to_every_task(spark, small):
+    for job in (edj.placement_trends_job, edj.student_profile_job):
+        assert "Broadcast" not in job(spark, small)._jdf.queryExecution().executedPlan().toString()

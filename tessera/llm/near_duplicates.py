@@ -5,8 +5,9 @@ pair of collections forms the key of one table.  m collections of r hashes so
 serve m(m-1)/2 tables with keys of 2r hashes at the cost of m*r hashes, about the
 square root of what separate bands would need.
 
-Documents in one bucket are linked to a leader, drawn anew for each table, and
-links whose full signatures agree too little are dropped.  Connected links make
+Documents in one bucket are linked to a leader, and links whose full signatures agree
+too little are dropped.  A leader common to many tables connects large groups first;
+leaders drawn anew for each table find the rest.  Connected links make
 candidate groups; within each, exact set similarities decide.  Documents with
 equal sets are one node throughout, so thousands of copies cost one row.
 """
@@ -113,6 +114,31 @@ def _agreement(pairs: DataFrame, n_hashes: int, at_least: float) -> DataFrame:
     return pairs.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
+def _likely_links(nodes: DataFrame, collections: int, per_collection: int, min_agreement: float) -> DataFrame:
+    """Links (a, b) that connect candidates: documents that share a bucket and agree in enough minimum hashes.
+
+    Each document is first linked to one leader only, the first in a fixed order of all
+    that lead its buckets.  This connects most of a large group with a link a document.
+    The leaders drawn for each table then add what is not connected yet, so links don't
+    multiply with the tables in which near copies meet.
+    """
+    keys = _table_keys(nodes, collections, per_collection)
+    bucket = Window.partitionBy("bucket")
+    lead = lambda *by: F.min(F.struct(F.xxhash64(*by).alias("h"), F.col("id").alias("leader"))).over(bucket)
+    led = keys.select("id", lead("id").alias("common"), lead("bucket", "id").alias("drawn"))
+    led = stored(led.where("id <> common.leader or id <> drawn.leader"), "leaders")
+
+    sig = lambda key, name: nodes.select(F.col("id").alias(key), F.col("signature").alias(name))
+    ordered = lambda pairs: pairs.where("id <> leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+    agreeing = lambda pairs: _agreement(pairs.join(sig("a", "x"), "a").join(sig("b", "y"), "b"), collections * per_collection, min_agreement)
+    one_each = stored(agreeing(ordered(led.groupBy("id").agg(F.min("common")["leader"].alias("leader")))), "first-links")
+    group = connected_components(one_each)
+    of = lambda key: group.select(F.col("node").alias(key), F.col("component").alias(f"{key}_group"))
+    apart = F.coalesce("a_group", "a") != F.coalesce("b_group", "b")
+    others = ordered(led.select("id", F.col("drawn.leader").alias("leader"))).join(of("a"), "a", "left").join(of("b"), "b", "left").where(apart)
+    return one_each.union(agreeing(others.select("a", "b")))
+
+
 def _spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Index pairs that connect what all pairs with 100 * |intersection| >= percent * |union| connect.
 
@@ -215,14 +241,7 @@ def near_duplicates(
     nodes = all_docs.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min(F.struct("id", "n_shingles", "signature")).alias("m")).select("m.*")
     nodes = stored(nodes, "shingle-sets")
 
-    keys = _table_keys(nodes, collections, per_collection)
-    # The leader of a bucket is drawn by a hash of table and document.
-    draw = F.struct(F.xxhash64("bucket", "id").alias("h"), F.col("id").alias("leader"))
-    bucket = Window.partitionBy("bucket")
-    led = keys.select("id", F.min(draw).over(bucket)["leader"].alias("leader"))
-    pairs = led.where("id <> leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
-    sig = lambda key, name: nodes.select(F.col("id").alias(key), F.col("signature").alias(name))
-    likely = _agreement(pairs.join(sig("a", "x"), "a").join(sig("b", "y"), "b"), n_hashes, min_agreement)
+    likely = _likely_links(nodes, collections, per_collection, min_agreement)
     groups = connected_components(likely).select(F.col("node").alias("id"), F.col("component").alias("group"))
 
     sized = groups.join(nodes.select("id", "n_shingles"), "id")

@@ -3,7 +3,9 @@
 Up to ``MAX_BALLS`` train rows, drawn by a hash, are centres; every train row belongs to
 the nearest one, and a ball's radius reaches its farthest row.  A query is first compared
 with the rows of its own ball.  The k-th distance found there rules out every ball whose
-surface lies farther away, and only the others are searched as well.
+surface lies farther away.  It also rules out those beyond the plane halfway between both
+centres, as no row is on the far side of its own; balls overlap, but these cells don't.
+Only the others are searched as well.
 
 Queries with the same home ball travel together, in chunks of at most about
 ``block_rows``, and balls with more rows are dealt to several blocks.  Each chunk and
@@ -57,6 +59,9 @@ def place_in_balls(rows: DataFrame, features: list[str], centres: np.ndarray) ->
 
 def balls_within(queries: DataFrame, features: list[str], centres: np.ndarray, radius: np.ndarray) -> DataFrame:
     """Add ``_others``: the balls, home aside, that may hold a row within ``_limit`` of the query; a radius below 0 marks an empty ball."""
+    norms = (centres * centres).sum(axis=1)
+    # Rounding may have put a row into a ball whose centre is only almost the nearest.
+    unsure = 8e-16 * (centres.shape[1] + 4) * ((np.sqrt(norms) + np.maximum(radius, 0.0)) ** 2 + norms.max())
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -65,9 +70,15 @@ def balls_within(queries: DataFrame, features: list[str], centres: np.ndarray, r
             others = []
             for s in range(0, len(x), 1024):
                 square, error = _squares(x[s : s + 1024], centres)
+                at = home[s : s + 1024]
                 gap = np.sqrt(np.maximum(square - error[:, None], 0.0)) - radius * (1 + 1e-12)
                 near = (gap <= limit[s : s + 1024, None]) & (radius >= 0)
-                near[np.arange(len(near)), home[s : s + 1024]] = False
+                # Twice the distance to the plane between both centres, times the distance of these.
+                beyond = square - square[np.arange(len(at)), at][:, None] - 2 * error[:, None] - unsure
+                apart, inexact = _squares(centres[at], centres)
+                with np.errstate(invalid="ignore"):  # no limit and no distance: not ruled out
+                    near &= ~(beyond > 2 * limit[s : s + 1024, None] * np.sqrt(np.maximum(apart + inexact[:, None], 0.0)))
+                near[np.arange(len(near)), at] = False
                 others += [np.flatnonzero(row) for row in near]
             yield batch.assign(_others=pd.Series(others, index=batch.index, dtype=object))
 

@@ -125,6 +125,10 @@ def test_queries_visit_only_balls_within_reach(spark):
     df = spark.createDataFrame(rows, "qid long, a double, b double, _home long, _limit double")
     out = balls_within(df, ["a", "b"], centres, np.array([2.0, 2.0, 5.0, -1.0])).collect()
     assert {r["qid"]: r["_others"] for r in out} == {1: [], 2: [1], 3: [1, 2]}
+    # Balls that overlap: a query needs the other one only if it reaches over the plane between them.
+    overlapping = spark.createDataFrame([(1, 1.0, 0.0, 0, 3.9), (2, 1.0, 0.0, 0, 4.1)], df.schema)
+    out = balls_within(overlapping, ["a", "b"], centres[:2], np.array([9.0, 9.0])).collect()
+    assert {r["qid"]: r["_others"] for r in out} == {1: [], 2: [1]}
 
 
 def test_logistic_l2_is_the_penalised_optimum(spark, small):

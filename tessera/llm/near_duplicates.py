@@ -84,7 +84,7 @@ def signatures(docs: DataFrame, id_col: str, text: str, words: int, n_hashes: in
 
 
 def _table_keys(nodes: DataFrame, collections: int, per_collection: int) -> DataFrame:
-    """(bucket, id) for every pair of collections; the bucket key names its table too."""
+    """(bucket, id, group) for every pair of collections; the bucket key names its table too."""
     pairs = list(combinations(range(collections), 2))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,10 +96,10 @@ def _table_keys(nodes: DataFrame, collections: int, per_collection: int) -> Data
                 for i in range(per_collection):
                     each = blocks.mix(each * np.uint64(0x9E3779B97F4A7C15) + sig[:, :, i])
                 keys = np.stack([blocks.mix(each[:, i] * np.uint64(3) + each[:, j] + np.uint64(t)) for t, (i, j) in enumerate(pairs)], axis=1)
-                ids = np.repeat(part.column("id").to_numpy(), len(pairs))
-                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(ids)], ["bucket", "id"])
+                rest = [pa.array(np.repeat(part.column(c).to_numpy(), len(pairs))) for c in ("id", "group")]
+                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), *rest], ["bucket", "id", "group"])
 
-    return nodes.select("id", "signature").mapInArrow(run, "bucket long, id long")
+    return nodes.select("id", "group", "signature").mapInArrow(run, "bucket long, id long, group long")
 
 
 def _agreement(pairs: DataFrame, n_hashes: int, at_least: float) -> DataFrame:
@@ -119,24 +119,26 @@ def _likely_links(nodes: DataFrame, collections: int, per_collection: int, min_a
 
     Each document is first linked to one leader only, the first in a fixed order of all
     that lead its buckets.  This connects most of a large group with a link a document.
-    The leaders drawn for each table then add what is not connected yet, so links don't
+    Documents that share a bucket are then dealt again, with the group they are in by now,
+    and the leaders drawn for each table add what is not connected yet.  So links don't
     multiply with the tables in which near copies meet.
     """
-    keys = _table_keys(nodes, collections, per_collection)
     bucket = Window.partitionBy("bucket")
-    lead = lambda *by: F.min(F.struct(F.xxhash64(*by).alias("h"), F.col("id").alias("leader"))).over(bucket)
-    led = keys.select("id", lead("id").alias("common"), lead("bucket", "id").alias("drawn"))
-    led = stored(led.where("id <> common.leader or id <> drawn.leader"), "leaders")
-
+    lead = lambda *by: F.min(F.struct(F.xxhash64(*by).alias("h"), F.col("id").alias("leader"), "group")).over(bucket)
     sig = lambda key, name: nodes.select(F.col("id").alias(key), F.col("signature").alias(name))
     ordered = lambda pairs: pairs.where("id <> leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
     agreeing = lambda pairs: _agreement(pairs.join(sig("a", "x"), "a").join(sig("b", "y"), "b"), collections * per_collection, min_agreement)
-    one_each = stored(agreeing(ordered(led.groupBy("id").agg(F.min("common")["leader"].alias("leader")))), "first-links")
-    group = connected_components(one_each)
-    of = lambda key: group.select(F.col("node").alias(key), F.col("component").alias(f"{key}_group"))
-    apart = F.coalesce("a_group", "a") != F.coalesce("b_group", "b")
-    others = ordered(led.select("id", F.col("drawn.leader").alias("leader"))).join(of("a"), "a", "left").join(of("b"), "b", "left").where(apart)
-    return one_each.union(agreeing(others.select("a", "b")))
+
+    keys = _table_keys(nodes.withColumn("group", F.col("id")), collections, per_collection)
+    shared = keys.select("id", lead("id").alias("first"), F.count("*").over(bucket).alias("n")).where("n > 1")
+    met = stored(shared.groupBy("id").agg(F.min("first")["leader"].alias("leader")), "leaders")
+    one_each = stored(agreeing(ordered(met)), "first-links")
+
+    group = connected_components(one_each).select(F.col("node").alias("id"), F.col("component").alias("group"))
+    again = nodes.join(met.select("id").join(group, "id", "left"), "id").withColumn("group", F.coalesce("group", "id"))
+    drawn = _table_keys(again, collections, per_collection).select("id", "group", lead("bucket", "id").alias("drawn"))
+    others = drawn.where("group <> drawn.group").select("id", "drawn.leader")
+    return one_each.union(agreeing(ordered(others)))
 
 
 def _spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
